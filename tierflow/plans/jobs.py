@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tierflow.plans import reports, retail
 from tierflow.plans.quality_suite import gate, log_checks, standard_checks
 from tierflow.session import new_run_folder
+from tierflow.sinks.export import export_csv as write_csv
+from tierflow.sinks.export import read_csv_text
 from tierflow.sinks.tables import TableStore
 from tierflow.sources import feeds
 
@@ -196,3 +198,32 @@ def audit_history(spark: SparkSession, feed_folder: str) -> DataFrame:
     for ts in HISTORY_RUN_TIMES:
         log_checks(run.store, run.checks(ts))
     return run.store.read("audit", "dq_results")
+
+
+# Customers landed before this instant form the first wave; the rest are the update wave.
+WAVE_CUTOFF = datetime(2024, 7, 1, tzinfo=timezone.utc)
+
+
+def upsert_customers_by_wave(spark: SparkSession, feed_folder: str) -> DataFrame:
+    """Silver customers built from the first landing wave, then upserted with the later wave."""
+    run = RetailRun(spark, feed_folder)
+    feed = feeds.read_feed(spark, feed_folder, "customer_feed")
+    landed = F.col("landed_at")
+    early = feed.where(landed < F.lit(WAVE_CUTOFF))
+    late = feed.where(landed >= F.lit(WAVE_CUTOFF))
+    run.store.upsert(_clean_customers(early), "silver", "customers", retail.CUSTOMER_KEYS)
+    return run.store.upsert(_clean_customers(late), "silver", "customers", retail.CUSTOMER_KEYS)
+
+
+def _clean_customers(feed: DataFrame) -> DataFrame:
+    return retail.clean_customers(feeds.bronze_customers_from_snapshot(feed))
+
+
+def export_csv(spark: SparkSession, feed_folder: str) -> DataFrame:
+    """The monthly summary exported twice to one CSV folder, read back as text."""
+    run = RetailRun(spark, feed_folder)
+    summary = run.gold("order_summary_monthly")
+    folder = f"{run.store.root}/exports/order_summary_monthly"
+    write_csv(summary, folder)
+    write_csv(summary, folder)
+    return read_csv_text(spark, folder)

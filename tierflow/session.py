@@ -20,6 +20,14 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Settings for a single-machine session (tests, local benchmarks): one JVM holds
+# every task, and listing a few thousand landed files is faster on the driver
+# than as a distributed listing job.
+LOCAL_CONF = {
+    "spark.driver.memory": "16g",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+}
+
 
 def build_session(
     app_name: str = "tierflow",
@@ -28,9 +36,12 @@ def build_session(
 ) -> SparkSession:
     """Create (or return) a session with UTC time, adaptive execution and no web UI."""
     builder = SparkSession.builder.appName(app_name)
+    settings = dict(DEFAULT_CONF)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+        if master.startswith("local"):
+            settings.update(LOCAL_CONF)
+    for key, value in {**settings, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

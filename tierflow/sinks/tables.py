@@ -103,6 +103,14 @@ class TableStore:
         self._publish(layer, name, path)
         return self.spark.read.parquet(path)
 
+    def mark_done(self, run_id: str, step: str) -> None:
+        """Record that ``step`` of run ``run_id`` has committed (an empty marker file)."""
+        fs, p = _fs(self.spark, f"{self.root}/_runs/{run_id}/{step}")
+        fs.create(p, True).close()
+
+    def is_done(self, run_id: str, step: str) -> bool:
+        return path_exists(self.spark, f"{self.root}/_runs/{run_id}/{step}")
+
     def upsert(self, updates: DataFrame, layer: str, name: str, keys: Sequence[str]) -> DataFrame:
         """Create the table from ``updates`` on the first run; afterwards replace matched rows whole
         and insert the rest (see :func:`tierflow.operators.merge.merge_rows`).

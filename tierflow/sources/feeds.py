@@ -25,7 +25,7 @@ from tierflow.functions.times import parse_iso_date, parse_utc_timestamp
 # Declared column types of the two CSV extracts (ids are 64-bit).
 PAYMENTS_DDL = (
     "payment_id BIGINT, customer_id BIGINT, payment_date TIMESTAMP, "
-    "payment_status STRING, payment_method STRING, currency STRING"
+    "payment_status STRING, payment_method STRING"
 )
 REFUNDS_DDL = (
     "refund_id BIGINT, payment_id BIGINT, refund_timestamp TIMESTAMP, "
@@ -36,6 +36,8 @@ CUSTOMER_FIELDS = [
     "customer_id", "customer_name", "date_of_birth", "email",
     "member_since", "telephone", "created_timestamp", "loyalty_tier",
 ]
+# Columns a feed snapshot adds to the sent fields.
+LINEAGE_COLUMNS = ("source_file", "landed_at")
 ADDRESS_FIELDS = ["customer_id", "address_type", "address_line_1", "city", "state", "postcode"]
 
 
@@ -105,14 +107,19 @@ def bronze_orders_from_snapshot(feed: DataFrame) -> DataFrame:
     return feed.select("value", F.col("source_file").alias("file_path"))
 
 
+def _added_columns(feed: DataFrame, ddl: str) -> list[str]:
+    declared = set(StructType.fromDDL(ddl).fieldNames())
+    return [c for c in feed.columns if c not in declared and c not in LINEAGE_COLUMNS]
+
+
 def bronze_payments_from_snapshot(feed: DataFrame) -> DataFrame:
-    """Bronze payments with their declared types."""
-    return conform_to_ddl(feed, PAYMENTS_DDL)
+    """Bronze payments with their declared types; columns the feed added later stay text."""
+    return conform_to_ddl(feed, PAYMENTS_DDL, _added_columns(feed, PAYMENTS_DDL))
 
 
 def bronze_refunds_from_snapshot(feed: DataFrame) -> DataFrame:
-    """Bronze refunds with their declared types."""
-    return conform_to_ddl(feed, REFUNDS_DDL)
+    """Bronze refunds with their declared types; columns the feed added later stay text."""
+    return conform_to_ddl(feed, REFUNDS_DDL, _added_columns(feed, REFUNDS_DDL))
 
 
 def bronze_memberships_from_snapshot(files: DataFrame) -> DataFrame:
