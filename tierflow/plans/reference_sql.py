@@ -28,6 +28,13 @@ DEPENDS_ON = {
     "sales_kpis": ["gold_order_summary_monthly"],
     "revenue_by_month": ["gold_order_summary_monthly"],
     "revenue_mom": ["gold_order_summary_monthly"],
+    "json_field": ["order_documents"],
+    "json_nested_cast": ["order_documents"],
+    "udf_full_name": ["silver_customers"],
+    "dq_suite": ["silver_customers", "silver_payments", "silver_refunds", "silver_addresses", "silver_orders"],
+    "dq_gate": ["dq_suite"],
+    "audit_history": ["dq_suite"],
+    "export_csv": ["gold_order_summary_monthly"],
 }
 
 
