@@ -180,3 +180,32 @@ def raise_on_failures(failed: DataFrame) -> None:
             for r in rows
         )
         raise DataQualityError(f"{len(rows)} data quality check(s) failed: {listed}")
+
+
+def orphan_rows(
+    child: DataFrame,
+    child_key: str,
+    parent: DataFrame,
+    parent_key: str,
+    *,
+    child_table: str,
+    parent_table: str,
+) -> DataFrame:
+    """``child_rows`` with a non-NULL key and ``orphan_rows`` whose key matches no parent row.
+
+    A left-anti join against the parent's distinct keys: the parent side is
+    aggregated before the shuffle, and adaptive execution broadcasts it at
+    runtime only when it turns out small.
+    """
+    present = child.select(F.col(child_key).alias("_k")).where(F.col("_k").isNotNull())
+    parents = parent.select(F.col(parent_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    orphans = present.join(parents, "_k", "left_anti").agg(F.count(F.lit(1)).alias("orphan_rows"))
+    total = present.agg(F.count(F.lit(1)).alias("child_rows"))
+    return total.crossJoin(orphans).select(  # two one-row aggregates
+        F.lit(child_table).alias("child_table"),
+        F.lit(child_key).alias("child_column"),
+        F.lit(parent_table).alias("parent_table"),
+        F.lit(parent_key).alias("parent_column"),
+        "child_rows",
+        "orphan_rows",
+    )

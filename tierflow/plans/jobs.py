@@ -14,6 +14,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow.functions.text import parse_integer_text
+from tierflow.operators.quality import orphan_rows, union_checks
 from tierflow.plans import reports, retail
 from tierflow.plans.quality_suite import gate, log_checks, standard_checks
 from tierflow.session import new_run_folder
@@ -227,3 +229,22 @@ def export_csv(spark: SparkSession, feed_folder: str) -> DataFrame:
     write_csv(summary, folder)
     write_csv(summary, folder)
     return read_csv_text(spark, folder)
+
+
+def referential_integrity(spark: SparkSession, feed_folder: str) -> DataFrame:
+    """Silver rows whose reference to another silver table finds no row there.
+
+    Addresses, payments and monthly sales should point at a known customer,
+    refunds at a known payment; each line counts the referencing rows with a
+    key and those left without a match.
+    """
+    run = RetailRun(spark, feed_folder)
+    customers, payments = run.silver("customers"), run.silver("payments")
+    addresses = run.silver("addresses").select(parse_integer_text("customer_id").alias("customer_id"))
+    return union_checks([
+        orphan_rows(addresses, "customer_id", customers, "customer_id", child_table="addresses", parent_table="customers"),
+        orphan_rows(payments, "customer_id", customers, "customer_id", child_table="payments", parent_table="customers"),
+        orphan_rows(run.silver("refunds"), "payment_id", payments, "payment_id", child_table="refunds", parent_table="payments"),
+        orphan_rows(run.gold("order_summary_monthly"), "customer_id", customers, "customer_id",
+                    child_table="order_summary_monthly", parent_table="customers"),
+    ])

@@ -35,6 +35,7 @@ DEPENDS_ON = {
     "dq_gate": ["dq_suite"],
     "audit_history": ["dq_suite"],
     "export_csv": ["gold_order_summary_monthly"],
+    "referential_integrity": ["silver_customers", "silver_addresses", "silver_payments", "silver_refunds", "gold_order_summary_monthly"],
 }
 
 
