@@ -94,31 +94,56 @@ def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01)
 
     Minimum and maximum are taken on the typed values (strings by code point)
     and written as text; timestamps as UTC ``yyyy-MM-dd HH:mm:ss`` with a
-    fraction only when it is not zero. ``approximate`` swaps the exact distinct
-    count for a HyperLogLog++ sketch with relative standard deviation ``rsd``.
+    fraction only when it is not zero.
+
+    NULL counts, extremes (and, with ``approximate``, HyperLogLog++ distinct
+    sketches with relative standard deviation ``rsd``) come from one keyless
+    aggregation. Exact distinct counts stack every non-NULL value as
+    ``(column index, value text)``, de-duplicate with a hash aggregation that
+    is combined map-side, and count per column — one shuffle of distinct pairs
+    instead of one expanded copy of the table per column.
     """
     dtypes = df.dtypes
     aggs = []
-    for i, (c, t) in enumerate(dtypes):
+    for i, (c, _t) in enumerate(dtypes):
         x = F.col(c)
-        distinct = F.approx_count_distinct(x, rsd) if approximate else F.count_distinct(x)
-        aggs += [
-            F.count_if(x.isNull()).alias(f"_n{i}"),
-            distinct.alias(f"_d{i}"),
-            F.min(x).alias(f"_lo{i}"),
-            F.max(x).alias(f"_hi{i}"),
-        ]
+        aggs += [F.count_if(x.isNull()).alias(f"_n{i}"), F.min(x).alias(f"_lo{i}"), F.max(x).alias(f"_hi{i}")]
+        if approximate:
+            aggs.append(F.approx_count_distinct(x, rsd).alias(f"_d{i}"))
+    one = df.agg(*aggs)
     rows = F.array(
         *[
             F.struct(
+                F.lit(i).alias("_i"),
                 F.lit(c).alias("column_name"),
                 F.lit(t).alias("data_type"),
                 F.col(f"_n{i}").alias("null_count"),
-                F.col(f"_d{i}").cast("bigint").alias("distinct_count"),
+                (F.col(f"_d{i}") if approximate else F.lit(None)).cast("bigint").alias("distinct_count"),
                 _as_text(F.col(f"_lo{i}"), t).alias("min_value"),
                 _as_text(F.col(f"_hi{i}"), t).alias("max_value"),
             )
             for i, (c, t) in enumerate(dtypes)
         ]
     )
-    return df.agg(*aggs).select(F.inline(rows))
+    stats = one.select(F.inline(rows))
+    if approximate:
+        return stats.drop("_i")
+    pairs = df.select(
+        F.inline(F.array(*[F.struct(F.lit(i).alias("_i"), _distinct_text(F.col(c), t).alias("_v")) for i, (c, t) in enumerate(dtypes)]))
+    ).where(F.col("_v").isNotNull())
+    counts = pairs.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("_exact"))
+    out = stats.join(counts, "_i", "left")
+    return out.select(
+        "column_name", "data_type", "null_count",
+        F.coalesce(F.col("_exact"), F.lit(0)).cast("bigint").alias("distinct_count"),
+        "min_value", "max_value",
+    )
+
+
+def _distinct_text(c: Column, data_type: str) -> Column:
+    """A text form that is equal exactly when the values are equal."""
+    if data_type == "binary":
+        return F.base64(c)
+    if data_type in ("double", "float"):
+        return F.when(c == 0, F.lit("0")).otherwise(c.cast("string"))
+    return c.cast("string")

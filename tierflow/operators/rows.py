@@ -44,3 +44,16 @@ def flatten_struct(df: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     Only the named leaves are selected, so nested column pruning keeps the scan narrow.
     """
     return df.select(*[F.col(p).alias(name) for name, p in paths.items()])
+
+
+def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a CPU-heavy input over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    A large scan already splits into many partitions and is returned unchanged;
+    a small file with few row groups would otherwise leave most cores idle
+    while its rows are parsed. Only the partition count is inspected (no job runs).
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.text import parse_integer_text
 from tierflow.operators.quality import orphan_rows, union_checks
+from tierflow.operators.rows import ensure_parallelism
 from tierflow.plans import reports, retail
 from tierflow.plans.quality_suite import gate, log_checks, standard_checks
 from tierflow.session import new_run_folder
@@ -63,7 +64,7 @@ class RetailRun:
 
     def bronze(self, name: str) -> DataFrame:
         feed, to_bronze, _, _ = self.SILVER_BUILD[name]
-        return to_bronze(feeds.read_feed(self.spark, self.feed_folder, feed))
+        return to_bronze(ensure_parallelism(feeds.read_feed(self.spark, self.feed_folder, feed)))
 
     def silver(self, name: str) -> DataFrame:
         key = ("silver", name)
