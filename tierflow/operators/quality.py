@@ -131,9 +131,10 @@ def reconciliation_check(
     upstream: DataFrame, downstream: DataFrame, *, layer: str, table_name: str, run_timestamp: Column
 ) -> DataFrame:
     """row_count = |upstream − downstream| rows, reported even on a pass; fails only when downstream is larger."""
-    up = upstream.agg(F.count(F.lit(1)).alias("up"))
-    down = downstream.agg(F.count(F.lit(1)).alias("down"))
-    both = up.crossJoin(down)  # two one-row aggregates
+    sides = upstream.select(F.lit(1).alias("_up"), F.lit(0).alias("_down")).unionByName(
+        downstream.select(F.lit(0).alias("_up"), F.lit(1).alias("_down"))
+    )
+    both = sides.agg(F.sum("_up").alias("up"), F.sum("_down").alias("down"))
     diff = F.abs(F.col("up") - F.col("down"))
     return _finish(
         both.select(F.inline(F.array(_check_struct(RECONCILIATION, layer, table_name, diff, F.col("down") > F.col("up"), None)))),
@@ -193,15 +194,19 @@ def orphan_rows(
 ) -> DataFrame:
     """``child_rows`` with a non-NULL key and ``orphan_rows`` whose key matches no parent row.
 
-    A left-anti join against the parent's distinct keys: the parent side is
-    aggregated before the shuffle, and adaptive execution broadcasts it at
-    runtime only when it turns out small.
+    A left join against the parent's distinct keys (de-duplicated map-side, so
+    it never multiplies child rows), counted in one aggregation; adaptive
+    execution broadcasts the parent keys at runtime only when they turn out small.
     """
     present = child.select(F.col(child_key).alias("_k")).where(F.col("_k").isNotNull())
-    parents = parent.select(F.col(parent_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    orphans = present.join(parents, "_k", "left_anti").agg(F.count(F.lit(1)).alias("orphan_rows"))
-    total = present.agg(F.count(F.lit(1)).alias("child_rows"))
-    return total.crossJoin(orphans).select(  # two one-row aggregates
+    parents = (
+        parent.select(F.col(parent_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+        .withColumn("_hit", F.lit(True))
+    )
+    counts = present.join(parents, "_k", "left").agg(
+        F.count(F.lit(1)).alias("child_rows"), F.count_if(F.col("_hit").isNull()).alias("orphan_rows")
+    )
+    return counts.select(
         F.lit(child_table).alias("child_table"),
         F.lit(child_key).alias("child_column"),
         F.lit(parent_table).alias("parent_table"),
