@@ -99,3 +99,11 @@ def test_continuous_stream_keeps_running_and_restarts(spark):
     query.stop()
     ingest(spark, landing, "text", bronze, cp)
     assert sorted(r.value for r in read_bronze(spark, bronze).collect()) == ["one", "two"]
+
+
+def test_quoted_fields_keep_separators_and_quotes(spark):
+    landing, bronze, cp = folders()
+    write(f"{landing}/d/q.csv", 'id,"note",city\n1,"x, y","say ""hi"""\n2,,\n3,plain,"Rome"\n')
+    ingest(spark, landing, "csv", bronze, cp)
+    rows = sorted(tuple(r)[:3] for r in read_bronze(spark, bronze, leading=["id", "note", "city"]).collect())
+    assert rows == [("1", "x, y", 'say "hi"'), ("2", None, None), ("3", "plain", "Rome")]

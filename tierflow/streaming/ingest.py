@@ -38,7 +38,7 @@ BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, co
 FIELDS = "fields"
 TEXT_MAP = "MAP<STRING, STRING>"
 # Widest delimited file the header-aware parser accepts.
-MAX_DELIMITED_COLUMNS = 32
+MAX_DELIMITED_COLUMNS = 64
 
 
 def _lineage(df: DataFrame, extra_columns: Mapping[str, Column] | None) -> DataFrame:
@@ -59,28 +59,36 @@ def _reader(spark: SparkSession, batch: bool, options: Mapping[str, str] | None)
 def parse_delimited_files(files: DataFrame, sep: str = ",", quote: str = '"', max_columns: int = MAX_DELIMITED_COLUMNS) -> DataFrame:
     """Whole delimited files (``value`` = file text) → one ``fields`` map per data line, keyed by header name.
 
-    Other columns of ``files`` are kept on every line. Blank lines are skipped.
+    Other columns of ``files`` are kept on every line. Blank lines are skipped;
+    an empty field is NULL. A line without the quote character is split at the
+    separator directly (exact for unquoted fields); only quoted lines go
+    through the CSV parser, which handles quoted separators and doubled quotes.
     """
     schema = ", ".join(f"_c{i} STRING" for i in range(max_columns))
     options = {"sep": sep, "quote": quote, "escape": quote, "mode": "PERMISSIVE"}
     keep = [c for c in files.columns if c != "value"]
+    separator = "\\Q" + sep + "\\E"
 
-    def as_array(text: Column) -> Column:
-        s = F.from_csv(text, schema, options)
-        return F.array(*[s.getField(f"_c{i}") for i in range(max_columns)])
+    def fields_of(text: Column) -> Column:
+        plain = F.transform(F.split(text, separator, -1), lambda x: F.nullif(x, F.lit("")))
+        parsed = F.from_csv(text, schema, options)
+        quoted = F.array(*[parsed.getField(f"_c{i}") for i in range(max_columns)])
+        return F.when(F.instr(text, quote) == 0, plain).otherwise(quoted)
+
+    def fit(values: Column, n: Column) -> Column:
+        padding = F.array_repeat(F.lit(None).cast("string"), F.greatest(n - F.size(values), F.lit(0)))
+        return F.slice(F.concat(values, padding), 1, n)
 
     lines = F.split(F.regexp_replace("value", "\r\n", "\n"), "\n")
     # The header is parsed once per file, before the file's lines are exploded.
     per_file = files.select(
         *keep,
-        F.filter(as_array(F.get(lines, 0)), lambda x: x.isNotNull()).alias("_names"),
+        F.filter(fields_of(F.get(lines, 0)), lambda x: x.isNotNull()).alias("_names"),
         F.filter(lines, lambda x, i: (i > 0) & (x != F.lit(""))).alias("_lines"),
     )
     per_line = per_file.select(*keep, "_names", F.explode("_lines").alias("_line"))
-    values = as_array(F.col("_line"))
-    return per_line.select(
-        *keep, F.map_from_arrays(F.col("_names"), F.slice(values, 1, F.size("_names"))).alias(FIELDS)
-    )
+    values = fit(fields_of(F.col("_line")), F.size("_names"))
+    return per_line.select(*keep, F.map_from_arrays(F.col("_names"), values).alias(FIELDS))
 
 
 def read_files(
