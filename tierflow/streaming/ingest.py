@@ -12,6 +12,8 @@ schemaless: each record's fields as a ``map<string,string>`` column
 the rest in ``fields``). A field first seen in a later file simply appears as a
 new map key, so the stream never has to stop to adopt it; readers expand the
 keys into columns (:func:`read_bronze`), reading NULL for files without them.
+The field list is recorded per feed in a schema log beside the bronze folder
+(:func:`track_fields`), updated from the new files only.
 
 * JSON lines: the text source (splittable), one ``from_json`` per line.
 * Delimited files with a header: each file is read whole (``wholetext``), its
@@ -187,6 +189,8 @@ def ingest(
         query.awaitTermination()
         if query.exception():
             raise query.exception()
+        if file_format.lower() in ("json", "csv", "delimited", "tsv"):
+            track_fields(spark, target_path)
     return query
 
 
@@ -200,6 +204,38 @@ def field_names(bronze: DataFrame) -> list[str]:
     return [r["key"] for r in first.orderBy("first").collect()]
 
 
+SCHEMA_LOG_SUFFIX = "_schema"
+
+
+def track_fields(spark: SparkSession, target_path: str, schema_path: str | None = None) -> list[str]:
+    """The field names held in a bronze folder, in first-seen order, recorded in a schema log.
+
+    The log (a small versioned table beside the bronze folder) keeps the field
+    list and the bronze files already examined, so each call scans only the
+    files written since the last one for new names. Only names and file paths
+    reach the driver.
+    """
+    from tierflow.sinks.tables import TableStore
+
+    bronze = spark.read.parquet(target_path)
+    if FIELDS not in bronze.columns:
+        return []
+    log = TableStore(spark, schema_path or f"{target_path.rstrip('/')}{SCHEMA_LOG_SUFFIX}")
+    files = sorted(bronze.inputFiles())
+    seen: set[str] = set()
+    fields: list[str] = []
+    if log.exists("log", "fields"):
+        entries = log.read("log", "fields").collect()
+        seen = {r["value"] for r in entries if r["kind"] == "file"}
+        fields = [r["value"] for r in sorted((r for r in entries if r["kind"] == "field"), key=lambda r: r["seq"])]
+    new_files = [f for f in files if f not in seen]
+    if new_files:
+        fields += [n for n in field_names(spark.read.parquet(*new_files)) if n not in fields]
+        rows = [("field", n, i) for i, n in enumerate(fields)] + [("file", f, 0) for f in files]
+        log.overwrite(spark.createDataFrame(rows, "kind STRING, value STRING, seq INT"), "log", "fields")
+    return fields
+
+
 def read_bronze(
     spark: SparkSession,
     target_path: str,
@@ -219,7 +255,7 @@ def read_bronze(
     if columns is not None:
         names = list(columns)
     else:
-        names = list(leading) + [n for n in field_names(df) if n not in leading]
+        names = list(leading) + [n for n in track_fields(spark, target_path) if n not in leading]
     typed = [c for c in df.columns if c not in (FIELDS, *lineage)]
     return df.select(
         *typed,
