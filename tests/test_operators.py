@@ -176,3 +176,29 @@ def test_monthly_summary_counts_distinct_orders_and_revenue(spark):
         "order_id bigint, order_status string, transaction_timestamp timestamp, customer_id bigint, quantity bigint, price bigint")
     got = {(r.customer_id, r.transaction_month): tuple(r)[2:] for r in retail.build_monthly_order_summary(orders).collect()}
     assert got == {(7, "2024-01"): (2, 4, 25), (7, None): (1, 3, 6), (8, "2024-02"): (0, None, None)}
+
+
+def test_export_csv_replaces_folder_and_single_file(spark):
+    import glob
+    import tempfile
+
+    from tierflow.sinks.export import export_csv, read_csv_text
+
+    folder = tempfile.mkdtemp(prefix="tierflow-export-") + "/out"
+    df = spark.createDataFrame([(1, None), (2, "2024-01")], "customer_id bigint, transaction_month string")
+    export_csv(df.where("customer_id = 1"), folder)
+    export_csv(df, folder, single_file=True)
+    parts = glob.glob(f"{folder}/part-*.csv")
+    assert len(parts) == 1
+    assert open(parts[0]).readline().strip() == "customer_id,transaction_month"
+    assert sorted(tuple(r) for r in read_csv_text(spark, folder).collect()) == [("1", None), ("2", "2024-01")]
+
+
+def test_store_views_are_readable_by_name(spark):
+    from tierflow.sources.files import read_table_scan
+
+    store = TableStore(spark, new_run_folder(spark, "test-views"), register_views=True)
+    store.overwrite(spark.createDataFrame([(1, "a")], "id int, v string"), "silver", "things")
+    assert [tuple(r) for r in read_table_scan(spark, "silver_things").collect()] == [(1, "a")]
+    store.overwrite(spark.createDataFrame([(2, "b", True)], "id int, v string, flag boolean"), "silver", "things")
+    assert [tuple(r) for r in read_table_scan(spark, "silver_things").collect()] == [(2, "b", True)]
