@@ -119,3 +119,15 @@ def test_summary_stats_quartile_ranks(spark, sf001):
             ranks = s.index[s == value]
             assert len(ranks) > 0
             assert min(abs(ranks - exact_rank)) <= 0.01 * len(s) + 1
+
+
+def test_table_checks_fuse_reconciliation(spark):
+    from tierflow.operators.quality import table_checks
+
+    silver = spark.createDataFrame([(1, "Success"), (None, "Bogus"), (3, None)], "id bigint, s string")
+    bronze = spark.createDataFrame([(1,), (2,)], "id bigint")
+    got = {r.check_name: (r.status, r.row_count, r.column_name) for r in table_checks(
+        silver, layer="silver", table_name="t", not_null=["id"], valid_values={"s": ["Success"]},
+        upstream=bronze, run_timestamp=run_time(TS)).collect()}
+    assert got == {"not_null": ("FAIL", 1, "id"), "valid_values": ("FAIL", 1, "s"),
+                   "row_count_reconciliation": ("FAIL", 1, None)}

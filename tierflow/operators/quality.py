@@ -115,6 +115,47 @@ def row_checks(
     return _finish(counts.select(F.inline(rows)), run_timestamp)
 
 
+def table_checks(
+    df: DataFrame,
+    *,
+    layer: str,
+    table_name: str,
+    not_null: Sequence[str] = (),
+    valid_values: Mapping[str, Sequence[str]] | None = None,
+    upstream: DataFrame | None = None,
+    run_timestamp: Column,
+) -> DataFrame:
+    """Every row-level check of one table, and its reconciliation with ``upstream``, in one aggregation.
+
+    The table's rows and the upstream rows are unioned with a side marker
+    (upstream rows carry no columns), so one pass counts the NULLs, the values
+    outside their lists and both row counts — no join of separate counts.
+    """
+    valid_values = dict(valid_values or {})
+    cols = list(dict.fromkeys([*not_null, *valid_values]))
+    side = F.col("_side")
+    rows = df.select(F.lit(1).alias("_side"), *cols)
+    if upstream is not None:
+        rows = rows.unionByName(upstream.select(F.lit(0).alias("_side"), *[F.lit(None).cast(t).alias(c) for c, t in df.select(*cols).dtypes]))
+    here = side == 1
+    aggs = [F.count_if(here).alias("_down"), F.count_if(side == 0).alias("_up")]
+    checks = []
+    for i, c in enumerate(not_null):
+        aggs.append(F.count_if(here & F.col(c).isNull()).alias(f"_nn{i}"))
+        checks.append((NOT_NULL, F.col(f"_nn{i}"), F.col(f"_nn{i}") > 0, c))
+    for i, (c, allowed) in enumerate(valid_values.items()):
+        aggs.append(F.count_if(here & F.col(c).isNotNull() & ~F.col(c).isin(list(allowed))).alias(f"_vv{i}"))
+        checks.append((VALID_VALUES, F.col(f"_vv{i}"), F.col(f"_vv{i}") > 0, c))
+    if upstream is not None:
+        diff = F.abs(F.col("_up") - F.col("_down"))
+        checks.append((RECONCILIATION, diff, F.col("_down") > F.col("_up"), None))
+    if not checks:
+        raise ValueError("table_checks needs a column to check or an upstream table")
+    counts = rows.agg(*aggs)
+    out = F.array(*[_check_struct(name, layer, table_name, n, fail, column) for name, n, fail, column in checks])
+    return _finish(counts.select(F.inline(out)), run_timestamp)
+
+
 def duplicate_check(df: DataFrame, keys: Sequence[str], *, layer: str, table_name: str, run_timestamp: Column) -> DataFrame:
     """row_count = key values held by more than one row (NULL is a value); passes at 0."""
     keys = list(keys)

@@ -12,9 +12,8 @@ from tierflow.operators.quality import (
     duplicate_check,
     failed_checks,
     raise_on_failures,
-    reconciliation_check,
-    row_checks,
     run_time,
+    table_checks,
     union_checks,
 )
 from tierflow.sinks.tables import TableStore
@@ -38,25 +37,26 @@ def standard_checks(
     customers, payments, refunds = silver["customers"], silver["payments"], silver["refunds"]
     addresses, orders = silver["addresses"], silver["orders"]
     checks = [
-        row_checks(customers, layer=LAYER, table_name="customers", not_null=["customer_id"], run_timestamp=ts),
-        row_checks(
+        table_checks(
+            customers, layer=LAYER, table_name="customers", not_null=["customer_id"],
+            upstream=bronze["customers"].where("customer_id IS NOT NULL"), run_timestamp=ts,
+        ),
+        table_checks(
             payments, layer=LAYER, table_name="payments", not_null=["payment_id"],
-            valid_values={"payment_status": list(PAYMENT_STATUS_LABELS.values())}, run_timestamp=ts,
+            valid_values={"payment_status": list(PAYMENT_STATUS_LABELS.values())},
+            upstream=bronze["payments"], run_timestamp=ts,
+        ),
+        table_checks(
+            refunds, layer=LAYER, table_name="refunds", not_null=["refund_id", "refund_source"],
+            upstream=bronze["refunds"], run_timestamp=ts,
         ),
-        row_checks(refunds, layer=LAYER, table_name="refunds", not_null=["refund_id", "refund_source"], run_timestamp=ts),
-        row_checks(addresses, layer=LAYER, table_name="addresses", not_null=["customer_id"], run_timestamp=ts),
-        row_checks(orders, layer=LAYER, table_name="orders", not_null=["order_id", "order_status"], run_timestamp=ts),
+        table_checks(addresses, layer=LAYER, table_name="addresses", not_null=["customer_id"], run_timestamp=ts),
+        table_checks(orders, layer=LAYER, table_name="orders", not_null=["order_id", "order_status"], run_timestamp=ts),
         duplicate_check(customers, ["customer_id"], layer=LAYER, table_name="customers", run_timestamp=ts),
         duplicate_check(payments, ["payment_id"], layer=LAYER, table_name="payments", run_timestamp=ts),
         duplicate_check(refunds, ["refund_id"], layer=LAYER, table_name="refunds", run_timestamp=ts),
         duplicate_check(addresses, ["customer_id"], layer=LAYER, table_name="addresses", run_timestamp=ts),
         duplicate_check(orders, ["order_id", "item_id"], layer=LAYER, table_name="orders", run_timestamp=ts),
-        reconciliation_check(
-            bronze["customers"].where("customer_id IS NOT NULL"), customers,
-            layer=LAYER, table_name="customers", run_timestamp=ts,
-        ),
-        reconciliation_check(bronze["payments"], payments, layer=LAYER, table_name="payments", run_timestamp=ts),
-        reconciliation_check(bronze["refunds"], refunds, layer=LAYER, table_name="refunds", run_timestamp=ts),
     ]
     return union_checks(checks)
 
