@@ -35,6 +35,8 @@ DEPENDS_ON = {
     "dq_gate": ["dq_suite"],
     "audit_history": ["dq_suite"],
     "export_csv": ["gold_order_summary_monthly"],
+    "late_arrivals": ["order_documents"],
+    "payment_method_mix": ["silver_payments"],
     "referential_integrity": ["silver_customers", "silver_addresses", "silver_payments", "silver_refunds", "gold_order_summary_monthly"],
 }
 
