@@ -56,27 +56,24 @@ def nest_order_items(orders: DataFrame) -> DataFrame:
     """Per order: its distinct (item_id, name, price, quantity) structs sorted, and a price map.
 
     ``price_by_item`` maps ``name#item_id`` to the largest price of that name
-    and id (ids are digits, so keys are unique). Both collections are built by
-    map-side-combined aggregations keyed by order, and an order's item count is
-    bounded by its document, so no group is unbounded.
+    and id (ids are digits, so keys are unique). One aggregation keyed by order
+    collects the distinct items (de-duplicated map-side); the map is then
+    derived from that array with higher-order functions, so there is one
+    shuffle and no join. An order's item count is bounded by its documents.
     """
     valid = orders.where(F.col("order_id").isNotNull())
     item = F.struct("item_id", "name", "price", "quantity")
-    items = valid.groupBy("order_id").agg(F.sort_array(F.collect_set(item)).alias("items"))
-    per_name = (
-        valid.where(F.col("name").isNotNull() & F.col("item_id").isNotNull())
-        .groupBy("order_id", "name", "item_id")
-        .agg(F.max("price").alias("price"))
-    )
-    prices = per_name.groupBy("order_id").agg(
-        F.map_from_entries(
-            F.collect_list(F.struct(F.concat_ws("#", "name", F.col("item_id").cast("string")), F.col("price")))
-        ).alias("price_by_item")
-    )
-    empty = F.create_map().cast("map<string,bigint>")
-    return items.join(prices, "order_id", "left").select(
-        "order_id", "items", F.coalesce("price_by_item", empty).alias("price_by_item")
+    nested_items = valid.groupBy("order_id").agg(F.sort_array(F.collect_set(item)).alias("items"))
+
+    def key_of(x):
+        return F.concat_ws("#", x.getField("name"), x.getField("item_id").cast("string"))
+
+    named = F.filter("items", lambda x: x.getField("name").isNotNull() & x.getField("item_id").isNotNull())
+    keys = F.array_distinct(F.transform(named, key_of))
+    prices = F.transform(
+        keys, lambda k: F.array_max(F.transform(F.filter(named, lambda x: key_of(x) == k), lambda x: x.getField("price")))
     )
+    return nested_items.select("order_id", "items", F.map_from_arrays(keys, prices).alias("price_by_item"))
 
 
 def json_field(spark: SparkSession, feed_folder: str) -> DataFrame:
