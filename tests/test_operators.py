@@ -202,3 +202,27 @@ def test_store_views_are_readable_by_name(spark):
     assert [tuple(r) for r in read_table_scan(spark, "silver_things").collect()] == [(1, "a")]
     store.overwrite(spark.createDataFrame([(2, "b", True)], "id int, v string, flag boolean"), "silver", "things")
     assert [tuple(r) for r in read_table_scan(spark, "silver_things").collect()] == [(2, "b", True)]
+
+
+def test_address_ids_match_as_trimmed_integers(spark):
+    customers = spark.createDataFrame(
+        [(12, "Ann", None, None, None)], "customer_id bigint, customer_name string, date_of_birth date, email string, telephone string")
+    cols = ", ".join(f"{c} string" for c in retail.ADDRESS_OUTPUT_COLUMNS)
+    addresses = spark.createDataFrame(
+        [(i, *([None] * 8)) for i in ("12", " 12", "C12", "12.0", None)], f"customer_id string, {cols}")
+    got = retail.build_customer_address(customers, addresses).collect()
+    assert [r.customer_id for r in got] == [12, 12]
+
+
+def test_month_over_month_uses_the_calendar_month(spark):
+    from tierflow.plans import reports
+
+    summary = spark.createDataFrame(
+        [(1, "2024-01", 100), (1, "2024-03", 50), (2, "2024-04", 0), (2, "2024-05", 10), (3, None, 7), (1, "2023-12", 80)],
+        "customer_id bigint, transaction_month string, total_amount bigint")
+    got = {r.transaction_month: (r.total_revenue, r.previous_revenue, r.revenue_mom) for r in reports.revenue_mom(summary).collect()}
+    assert got["2024-01"] == (100, 80, 0.25)
+    assert got["2024-03"] == (50, None, None)
+    assert got["2024-04"] == (0, 50, -1.0)
+    assert got["2024-05"] == (10, 0, None)
+    assert None not in got
