@@ -44,7 +44,6 @@ def test_build_nested(nested_and_expected):
 
 
 def test_array_and_map_functions(spark, odd):
-    from pyspark.sql import functions as F
 
     from tierflow.functions import nested
 

@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tierflow.functions.json import repair_order_date
 from tierflow.functions.text import decode_codes, key_from_path, parse_decimal_text, parse_integer_text, split_packed
