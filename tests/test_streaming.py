@@ -107,3 +107,12 @@ def test_quoted_fields_keep_separators_and_quotes(spark):
     ingest(spark, landing, "csv", bronze, cp)
     rows = sorted(tuple(r)[:3] for r in read_bronze(spark, bronze, leading=["id", "note", "city"]).collect())
     assert rows == [("1", "x, y", 'say "hi"'), ("2", None, None), ("3", "plain", "Rome")]
+
+
+def test_bounded_micro_batches_take_the_whole_backlog(spark):
+    landing, bronze, cp = folders()
+    for i in range(5):
+        write(f"{landing}/d{i}/f.txt", f"line{i}\n")
+    query = ingest(spark, landing, "text", bronze, cp, reader_options={"maxFilesPerTrigger": "2"})
+    assert sorted(r.value for r in read_bronze(spark, bronze).collect()) == [f"line{i}" for i in range(5)]
+    assert query.lastProgress is not None and query.lastProgress["numInputRows"] <= 2
