@@ -170,12 +170,15 @@ def ingest(
     sep: str = ",",
     available_now: bool = True,
     processing_time: str = "10 seconds",
+    wait: bool = True,
 ) -> StreamingQuery:
     """Load files not yet loaded from ``source_path`` into the bronze folder ``target_path``.
 
     With ``available_now`` (the default) this waits until every landed file is
     processed and returns the finished query; otherwise it returns the running
-    query (stop it with ``query.stop()``).
+    query (stop it with ``query.stop()``). ``wait=False`` returns an
+    available-now query without waiting, so several feeds can load at once;
+    finish each with :func:`finish_ingest`.
     """
     stream = read_files(
         spark, source_path, file_format, reader_options=reader_options, extra_columns=extra_columns, sep=sep
@@ -185,15 +188,20 @@ def ingest(
     query = write_stream(
         stream, target_path, checkpoint_path, available_now=available_now, processing_time=processing_time
     )
-    if available_now:
-        query.awaitTermination()
-        if query.exception():
-            raise query.exception()
-        if file_format.lower() in ("json", "csv", "delimited", "tsv"):
-            track_fields(spark, target_path)
+    if available_now and wait:
+        finish_ingest(spark, query, target_path, file_format)
     return query
 
 
+def finish_ingest(spark: SparkSession, query: StreamingQuery, target_path: str, file_format: str) -> None:
+    """Wait for an available-now load, re-raise its failure, and update the feed's schema log."""
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+    if file_format.lower() in ("json", "csv", "delimited", "tsv"):
+        track_fields(spark, target_path)
+
+
 def field_names(bronze: DataFrame) -> list[str]:
     """The field names held in ``fields``, in order of first appearance (file, then position).
 
