@@ -25,7 +25,7 @@ from tierflow.sinks.export import read_csv_text
 from tierflow.sinks.tables import TableStore
 from tierflow.sources import feeds
 
-# The states sliced_kpis keeps by default: first character A to M (case-sensitive).
+# The month range sliced_kpis keeps, inclusive; its states are those of states_a_to_m.
 FIRST_MONTH, LAST_MONTH = "2024-01", "2024-06"
 # The fixed run times of the two audit-history runs.
 HISTORY_RUN_TIMES = (
