@@ -179,6 +179,7 @@ def test_monthly_summary_counts_distinct_orders_and_revenue(spark):
 
 def test_export_csv_replaces_folder_and_single_file(spark):
     import glob
+    import os
     import tempfile
 
     from tierflow.sinks.export import export_csv, read_csv_text
@@ -191,6 +192,10 @@ def test_export_csv_replaces_folder_and_single_file(spark):
     assert len(parts) == 1
     assert open(parts[0]).readline().strip() == "customer_id,transaction_month"
     assert sorted(tuple(r) for r in read_csv_text(spark, folder).collect()) == [("1", None), ("2", "2024-01")]
+    foreign = tempfile.mkdtemp(prefix="tierflow-foreign-")
+    with pytest.raises(FileExistsError):
+        export_csv(df, foreign)
+    assert os.path.isdir(foreign)
 
 
 def test_store_views_are_readable_by_name(spark):

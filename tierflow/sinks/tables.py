@@ -106,7 +106,8 @@ class TableStore:
     def mark_done(self, run_id: str, step: str) -> None:
         """Record that ``step`` of run ``run_id`` has committed (an empty marker file)."""
         fs, p = _fs(self.spark, f"{self.root}/_runs/{run_id}/{step}")
-        fs.create(p, True).close()
+        if not fs.exists(p):
+            fs.create(p, False).close()
 
     def is_done(self, run_id: str, step: str) -> bool:
         return path_exists(self.spark, f"{self.root}/_runs/{run_id}/{step}")
