@@ -230,3 +230,13 @@ def test_month_over_month_uses_the_calendar_month(spark):
     assert got["2024-04"] == (0, 50, -1.0)
     assert got["2024-05"] == (10, 0, None)
     assert None not in got
+
+
+def test_ensure_parallelism_only_spreads_small_inputs(spark):
+    from tierflow.operators.rows import ensure_parallelism
+
+    small = spark.range(100).coalesce(1)
+    wide = spark.range(100).repartition(16)
+    assert ensure_parallelism(small, 8).rdd.getNumPartitions() == 8
+    assert ensure_parallelism(wide, 8) is wide
+    assert sorted(r.id for r in ensure_parallelism(small, 8).collect()) == list(range(100))
