@@ -45,7 +45,8 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
     """
     keys = check_keys(keys)
     columns = list(target.columns) + [c for c in updates.columns if c not in target.columns]
-    kept = target.join(updates.select(*keys), on=keys, how="left_anti")
+    # Update keys are de-duplicated map-side first: a key repeated in the batch is one row in the join.
+    kept = target.join(updates.select(*keys).distinct(), on=keys, how="left_anti")
     # Cast update columns to the target's types where both have the column.
     target_types = dict(target.dtypes)
     typed_updates = updates.select(
@@ -65,7 +66,7 @@ def duplicate_matches(target: DataFrame, updates: DataFrame, keys: Sequence[str]
     """
     keys = check_keys(keys)
     repeated = updates.groupBy(*keys).count().where(F.col("count") > 1)
-    return repeated.join(target.select(*keys), on=keys, how="left_semi")
+    return repeated.join(target.select(*keys).distinct(), on=keys, how="left_semi")
 
 
 def assert_no_duplicate_matches(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> None:

@@ -235,23 +235,29 @@ def orphan_rows(
 ) -> DataFrame:
     """``child_rows`` with a non-NULL key and ``orphan_rows`` whose key matches no parent row.
 
-    A left join against the parent's distinct keys (de-duplicated map-side, so
-    it never multiplies child rows), counted in one aggregation; adaptive
-    execution broadcasts the parent keys at runtime only when they turn out small.
+    Child rows are first counted per key (combined map-side), so a key held by a
+    large share of the rows is one row in the join; parent keys are
+    de-duplicated the same way. The left join therefore never multiplies or
+    concentrates rows, and adaptive execution broadcasts a side at runtime only
+    when it turns out small.
     """
-    present = child.select(F.col(child_key).alias("_k")).where(F.col("_k").isNotNull())
+    per_key = (
+        child.select(F.col(child_key).alias("_k")).where(F.col("_k").isNotNull())
+        .groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+    )
     parents = (
         parent.select(F.col(parent_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
         .withColumn("_hit", F.lit(True))
     )
-    counts = present.join(parents, "_k", "left").agg(
-        F.count(F.lit(1)).alias("child_rows"), F.count_if(F.col("_hit").isNull()).alias("orphan_rows")
+    counts = per_key.join(parents, "_k", "left").agg(
+        F.sum("_n").alias("child_rows"),
+        F.sum(F.when(F.col("_hit").isNull(), F.col("_n")).otherwise(F.lit(0))).alias("orphan_rows"),
     )
     return counts.select(
         F.lit(child_table).alias("child_table"),
         F.lit(child_key).alias("child_column"),
         F.lit(parent_table).alias("parent_table"),
         F.lit(parent_key).alias("parent_column"),
-        "child_rows",
-        "orphan_rows",
+        F.coalesce("child_rows", F.lit(0)).cast("bigint").alias("child_rows"),
+        F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
     )
