@@ -116,3 +116,18 @@ def test_bounded_micro_batches_take_the_whole_backlog(spark):
     query = ingest(spark, landing, "text", bronze, cp, reader_options={"maxFilesPerTrigger": "2"})
     assert sorted(r.value for r in read_bronze(spark, bronze).collect()) == [f"line{i}" for i in range(5)]
     assert query.lastProgress is not None and query.lastProgress["numInputRows"] <= 2
+
+
+def test_large_delimited_file_split_over_tasks(spark):
+    landing, _, _ = folders()
+    body = "".join(f"{i}\tname{i}\t{i % 7}\n" for i in range(3000))
+    write(f"{landing}/d/big.tsv", "id\tname\tgroup\n" + body)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        rows = read_delimited(spark, landing, sep="\t", columns=["id", "name", "group"])
+        assert rows.rdd.getNumPartitions() > 4
+        got = sorted((int(r.id), r.name, r.group) for r in rows.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i, f"name{i}", str(i % 7)) for i in range(3000)]

@@ -16,17 +16,17 @@ The field list is recorded per feed in a schema log beside the bronze folder
 (:func:`track_fields`), updated from the new files only.
 
 * JSON lines: the text source (splittable), one ``from_json`` per line.
-* Delimited files with a header: each file is read whole (``wholetext``), its
-  first line is the header and every later line is parsed with ``from_csv`` and
-  paired with the header names, so columns match by name, never by position.
-  A file is one row on its way through, so a single delimited landing file
-  must fit in one task's memory (well under 2 GB).
+* Delimited files with a header: read line by line (splittable, so a very large
+  file spreads over many tasks); each line is paired with its file's header
+  (a vectorised per-task step that also drops the header line) and split into
+  fields in the JVM, so columns match by name, never by position.
 * Text: one row per line, exact text.
 * Binary files: one row per file with its bytes.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +40,7 @@ BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, co
 FIELDS = "fields"
 TEXT_MAP = "MAP<STRING, STRING>"
 # Widest delimited file the header-aware parser accepts.
-MAX_DELIMITED_COLUMNS = 64
+MAX_DELIMITED_COLUMNS = 32
 
 
 def _lineage(df: DataFrame, extra_columns: Mapping[str, Column] | None) -> DataFrame:
@@ -58,17 +58,66 @@ def _reader(spark: SparkSession, batch: bool, options: Mapping[str, str] | None)
     return reader
 
 
-def parse_delimited_files(files: DataFrame, sep: str = ",", quote: str = '"', max_columns: int = MAX_DELIMITED_COLUMNS) -> DataFrame:
-    """Whole delimited files (``value`` = file text) → one ``fields`` map per data line, keyed by header name.
+def _first_line(path: str) -> str | None:
+    """The first line of a file on any file system pyarrow can open (read in small chunks)."""
+    from pyarrow import fs
 
-    Other columns of ``files`` are kept on every line. Blank lines are skipped;
-    an empty field is NULL. A line without the quote character is split at the
-    separator directly (exact for unquoted fields); only quoted lines go
-    through the CSV parser, which handles quoted separators and doubled quotes.
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    data = b""
+    with filesystem.open_input_stream(inner) as stream:
+        while b"\n" not in data:
+            chunk = stream.read(1 << 16)
+            if not chunk:
+                break
+            data += chunk
+    if not data:
+        return None
+    return data.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8")
+
+
+def _header_names(line: str | None, sep: str, quote: str) -> list[str]:
+    """A header line's column names (quotes honoured; empty names dropped)."""
+    import csv
+
+    if line is None:
+        return []
+    return [name for name in next(csv.reader([line], delimiter=sep, quotechar=quote)) if name != ""]
+
+
+def _attach_headers(batches, sep: str = ",", quote: str = '"'):
+    """Per task: give every line its file's header names and drop the header line itself.
+
+    Lines of one file split arrive in file order, so the first line seen of a
+    split that starts at byte 0 is that file's header. A split starting later
+    reads its file's first line once per task. Each header is split into names
+    once per file; each Arrow batch is handled with vectorised pandas operations.
+    """
+    headers: dict[str, list[str]] = {}
+    for pdf in batches:
+        paths = pdf["file_path"]
+        first = (pdf["_block_start"] == 0) & ~paths.duplicated() & ~paths.isin(list(headers))
+        for path, line in zip(paths[first], pdf["value"][first]):
+            headers[path] = _header_names(line, sep, quote)
+        for path in set(paths.unique()) - set(headers):
+            headers[path] = _header_names(_first_line(path), sep, quote)
+        out = pdf[~first].drop(columns=["_block_start"])
+        out["_names"] = out["file_path"].map(headers)
+        yield out
+
+
+def parse_delimited_lines(lines: DataFrame, sep: str = ",", quote: str = '"', max_columns: int = MAX_DELIMITED_COLUMNS) -> DataFrame:
+    """Delimited text lines (``value``, ``file_path``, ``_block_start``) → one ``fields`` map per data line.
+
+    Lines stay split across tasks however large a file is; each line is paired
+    with its file's header names, so columns match by name, never by position.
+    Blank lines are skipped; an empty field is NULL. A line without the quote
+    character is split at the separator directly (exact for unquoted fields);
+    only quoted lines go through the CSV parser, which handles quoted
+    separators and doubled quotes.
     """
     schema = ", ".join(f"_c{i} STRING" for i in range(max_columns))
     options = {"sep": sep, "quote": quote, "escape": quote, "mode": "PERMISSIVE"}
-    keep = [c for c in files.columns if c != "value"]
+    keep = [c for c in lines.columns if c not in ("value", "_block_start")]
     separator = "\\Q" + sep + "\\E"
 
     def fields_of(text: Column) -> Column:
@@ -81,16 +130,15 @@ def parse_delimited_files(files: DataFrame, sep: str = ",", quote: str = '"', ma
         padding = F.array_repeat(F.lit(None).cast("string"), F.greatest(n - F.size(values), F.lit(0)))
         return F.slice(F.concat(values, padding), 1, n)
 
-    lines = F.split(F.regexp_replace("value", "\r\n", "\n"), "\n")
-    # The header is parsed once per file, before the file's lines are exploded.
-    per_file = files.select(
-        *keep,
-        F.filter(fields_of(F.get(lines, 0)), lambda x: x.isNotNull()).alias("_names"),
-        F.filter(lines, lambda x, i: (i > 0) & (x != F.lit(""))).alias("_lines"),
+    out_schema = ", ".join(
+        ["value STRING", *[f"{c} {t}" for c, t in lines.select(*keep).dtypes], "_names ARRAY<STRING>"]
+    )
+    attach = functools.partial(_attach_headers, sep=sep, quote=quote)
+    with_headers = lines.mapInPandas(attach, out_schema).where(F.col("value") != F.lit(""))
+    names = F.col("_names")
+    return with_headers.select(
+        *keep, F.map_from_arrays(names, fit(fields_of(F.col("value")), F.size(names))).alias(FIELDS)
     )
-    per_line = per_file.select(*keep, "_names", F.explode("_lines").alias("_line"))
-    values = fit(fields_of(F.col("_line")), F.size("_names"))
-    return per_line.select(*keep, F.map_from_arrays(F.col("_names"), values).alias(FIELDS))
 
 
 def read_files(
@@ -119,8 +167,12 @@ def read_files(
             F.from_json("value", TEXT_MAP).alias(FIELDS), "file_path", "ingested_at", *(extra_columns or {})
         )
     if fmt in ("csv", "delimited", "tsv"):
-        files = _lineage(reader.text(source_path, wholetext=True), extra_columns)
-        return parse_delimited_files(files.select("value", "file_path", "ingested_at", *(extra_columns or {})), sep=sep)
+        lines = _lineage(reader.text(source_path), extra_columns).withColumn(
+            "_block_start", F.col("_metadata.file_block_start")
+        )
+        return parse_delimited_lines(
+            lines.select("value", "file_path", "_block_start", "ingested_at", *(extra_columns or {})), sep=sep
+        )
     if fmt in ("binaryfile", "binary"):
         files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(source_path)
         files = files.withColumns({"ingested_at": F.current_timestamp(), **(extra_columns or {})})
