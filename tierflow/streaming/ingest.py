@@ -162,7 +162,8 @@ def read_files(
     if fmt == "text":
         return _lineage(reader.text(source_path), extra_columns).select("value", "file_path", "ingested_at", *(extra_columns or {}))
     if fmt == "json":
-        lines = _lineage(reader.text(source_path), extra_columns)
+        # Blank lines are not records (as in Spark's JSON reader).
+        lines = _lineage(reader.text(source_path), extra_columns).where(F.col("value") != F.lit(""))
         return lines.select(
             F.from_json("value", TEXT_MAP).alias(FIELDS), "file_path", "ingested_at", *(extra_columns or {})
         )
