@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierflow.llm.line_dedup import dedup_lines
 from tierflow.llm.passage_dedup import dedup_passages
+from tierflow.llm.simhash_dedup import near_duplicates
 from tierflow.llm.suffix_dedup import dedup_substrings
 from tierflow.llm.tables import read_table
 
@@ -31,3 +32,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_substrings(docs).select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), kept
     )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of each document and the class of near copies it belongs to."""
+    return near_duplicates(read_table(spark, folder, "documents", "doc_id", "text"))
