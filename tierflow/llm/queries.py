@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierflow.llm.line_dedup import dedup_lines
 from tierflow.llm.passage_dedup import dedup_passages
+from tierflow.llm.quality_rules import judge_quality
 from tierflow.llm.simhash_dedup import near_duplicates
 from tierflow.llm.suffix_dedup import dedup_substrings
 from tierflow.llm.tables import read_table
@@ -37,3 +38,9 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of each document and the class of near copies it belongs to."""
     return near_duplicates(read_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and whether the quality rules keep it."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text", "lang", "source")
+    return judge_quality(docs).drop("version")
