@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow.llm.license_scan import scan_licenses
 from tierflow.llm.line_dedup import dedup_lines
 from tierflow.llm.passage_dedup import dedup_passages
 from tierflow.llm.quality_rules import judge_quality
@@ -44,3 +45,19 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of each document, and whether the quality rules keep it."""
     docs = read_table(spark, folder, "documents", "doc_id", "text", "lang", "source")
     return judge_quality(docs).drop("version")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    found = scan_licenses(read_table(spark, folder, "documents", "doc_id", "text"))
+    both = F.concat("phrases", "notices")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("phrases.label")), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(both["label"])), ",").alias("labels"),
+        F.least(F.lit(1.0), F.coalesce(F.array_max(both["covered"]), F.lit(0.0))).alias("score"),
+    )
