@@ -9,6 +9,7 @@ from tierflow.llm.license_scan import scan_licenses
 from tierflow.llm.line_dedup import dedup_lines
 from tierflow.llm.passage_dedup import dedup_passages
 from tierflow.llm.quality_rules import judge_quality
+from tierflow.llm.sentence_pieces import Pieces, decode_tokens, default_model, encode_texts
 from tierflow.llm.simhash_dedup import near_duplicates
 from tierflow.llm.suffix_dedup import dedup_substrings
 from tierflow.llm.tables import read_table
@@ -61,3 +62,11 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct(both["label"])), ",").alias("labels"),
         F.least(F.lit(1.0), F.coalesce(F.array_max(both["covered"]), F.lit(0.0))).alias("score"),
     )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece tokens of each document, and whether decoding them restores its text."""
+    pieces = Pieces(default_model())
+    tokens = encode_texts(read_table(spark, folder, "documents", "doc_id", "text"), pieces)
+    restored = F.col("decoded").eqNullSafe(F.col("text")).alias("restored")
+    return decode_tokens(tokens, pieces).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", restored)
