@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow.llm.decontamination import benchmark_indexes, find_benchmark_items
 from tierflow.llm.license_scan import scan_licenses
 from tierflow.llm.line_dedup import dedup_lines
 from tierflow.llm.passage_dedup import dedup_passages
@@ -70,3 +71,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     tokens = encode_texts(read_table(spark, folder, "documents", "doc_id", "text"), pieces)
     restored = F.col("decoded").eqNullSafe(F.col("text")).alias("restored")
     return decode_tokens(tokens, pieces).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", restored)
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document holds."""
+    indexes = benchmark_indexes(read_table(spark, folder, "benchmark", "item_id", "text"))
+    return find_benchmark_items(read_table(spark, folder, "documents", "doc_id", "text"), indexes)
