@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.llm.decontamination import benchmark_indexes, find_benchmark_items
+from tierflow.llm.language_id import predict_languages, train_language_model
 from tierflow.llm.license_scan import scan_licenses
 from tierflow.llm.line_dedup import dedup_lines
+from tierflow.llm.line_quality import score_lines, train_line_field
 from tierflow.llm.passage_dedup import dedup_passages
 from tierflow.llm.quality_rules import judge_quality
 from tierflow.llm.sentence_pieces import Pieces, decode_tokens, default_model, encode_texts
@@ -77,3 +79,23 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that each document holds."""
     indexes = benchmark_indexes(read_table(spark, folder, "benchmark", "item_id", "text"))
     return find_benchmark_items(read_table(spark, folder, "documents", "doc_id", "text"), indexes)
+
+
+def _remainder(divisor: int) -> Column:
+    """What deals the documents to those that train a model and those held out."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document by a model of good and bad lines; one document in five is held out of its training."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    field = train_line_field(docs, read_table(spark, folder, "labels", "doc_id", "quality").where(_remainder(5) != 0))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return score_lines(docs, field).select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", predicted, "bad_lines")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document by its letters; one document in four is held out of the model's training."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text", "lang")
+    model = train_language_model(docs.where(_remainder(4) != 2))
+    return predict_languages(docs, model).select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")

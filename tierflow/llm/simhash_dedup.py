@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tierflow.llm.components import components
 from tierflow.llm.fingerprints import fingerprints
-from tierflow.llm.tables import stored
+from tierflow.llm.tables import stored, unused_name
 
 
 def _byte_masks(shared: int) -> list[int]:
@@ -85,3 +85,14 @@ def near_duplicates(
     firsts = stored(firsts.join(least, "component").select("fingerprint", "component_id"), "fingerprint-classes")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return marks.join(firsts, "fingerprint").select(F.col("id").alias(id_col), digits.alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
+    """``docs`` with only the document of the smallest id of each class of near duplicates.
+
+    Rows without an id all stay, and so do all rows that share the smallest id.
+    """
+    gone_id = unused_name(docs, "gone_id")
+    classes = near_duplicates(docs, id_col, text_col, **how)
+    gone = classes.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(gone_id)).distinct()
+    return docs.join(gone, F.col(id_col) == F.col(gone_id), "left_anti")
