@@ -19,6 +19,7 @@ _BLANK = "▁"  # how models write a space
 _BASE = 0x9E3779B97F4A7C15
 _UNKNOWN_PENALTY = 10.0
 _AT_ONCE = 1 << 18
+_CHARS_AT_ONCE = 1 << 23  # texts whose distinct words are searched together
 # A word with the spaces and line feeds before it. No piece has one of these after another character.
 _WORDS = re.compile("[ \n]+[^ \n]*")
 
@@ -126,6 +127,16 @@ class Pieces:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The pieces of each text, after the space that models put before it; none for an empty text or None."""
+        found, held, size = [], [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text or "")
+            if size >= _CHARS_AT_ONCE:
+                found += self._encode_together(held)
+                held, size = [], 0
+        return found + self._encode_together(held)
+
+    def _encode_together(self, texts: list[str | None]) -> list[np.ndarray]:
         words = [_WORDS.findall(" " + t) if t else [] for t in texts]
         known = self.encode_words(list(dict.fromkeys(chain.from_iterable(words))))
         return [np.frombuffer(b"".join(map(known.__getitem__, w)), np.int32) for w in words]

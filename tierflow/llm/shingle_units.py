@@ -57,7 +57,7 @@ def byte_units(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def word_units(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and code of every word of a text in which one space follows each word."""
     ends = np.flatnonzero(text == 32)
-    starts = np.concatenate(([0], ends[:-1] + 1)).astype(ends.dtype)
+    starts = np.concatenate(([0], ends[:-1] + 1)).astype(ends.dtype)[: len(ends)]
     at = np.arange(len(text)) - np.repeat(starts, ends - starts + 1)
     codes = BYTE_CODES[text] * _WORD_POWERS[at & 1023]
     return starts, ends, mixed(np.add.reduceat(codes, starts)) if len(starts) else codes
