@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 
 from tierflow.operators import profile
 from tierflow.operators.quality import (
-    CheckResult,
     DataQualityError,
     duplicate_check,
     raise_on_failures,
-    reconciliation_check,
-    results_to_dataframe,
-    row_checks,
     run_time,
+    table_checks,
 )
 from tierflow.plans import profiling
 
@@ -33,7 +30,7 @@ def one(df):
 
 def test_not_null_counts_nulls(spark):
     df = spark.createDataFrame([(1,), (None,), (None,)], "id bigint")
-    r = one(row_checks(df, layer="silver", table_name="t", not_null=["id"], run_timestamp=run_time(TS)))
+    r = one(table_checks(df, layer="silver", table_name="t", not_null=["id"], run_timestamp=run_time(TS)))
     assert (r.check_name, r.status, r.row_count, r.column_name) == ("not_null", "FAIL", 2, "id")
     assert r.run_timestamp == dt.datetime(2026, 1, 2, 3, 0)
 
@@ -47,25 +44,21 @@ def test_duplicates_count_repeated_keys_not_rows(spark):
 def test_reconciliation_reports_difference_even_on_pass(spark):
     three = spark.range(3)
     two = spark.range(2)
-    ok = one(reconciliation_check(three, two, layer="silver", table_name="t", run_timestamp=run_time(TS)))
-    bad = one(reconciliation_check(spark.range(1), two, layer="silver", table_name="t", run_timestamp=run_time(TS)))
+    ok = one(table_checks(two, upstream=three, layer="silver", table_name="t", run_timestamp=run_time(TS)))
+    bad = one(table_checks(two, upstream=spark.range(1), layer="silver", table_name="t", run_timestamp=run_time(TS)))
     assert (ok.status, ok.row_count, ok.column_name) == ("PASS", 1, None)
     assert (bad.status, bad.row_count) == ("FAIL", 1)
 
 
 def test_valid_values_ignore_nulls(spark):
     df = spark.createDataFrame([("Success",), ("Bogus",), (None,)], "s string")
-    r = one(row_checks(df, layer="silver", table_name="t", valid_values={"s": ["Success", "Failed"]}, run_timestamp=run_time(TS)))
+    r = one(table_checks(df, layer="silver", table_name="t", valid_values={"s": ["Success", "Failed"]}, run_timestamp=run_time(TS)))
     assert (r.check_name, r.status, r.row_count) == ("valid_values", "FAIL", 1)
 
 
 def test_gate_names_failed_checks(spark):
-    rows = results_to_dataframe(
-        spark,
-        [CheckResult("not_null", "silver", "refunds", "FAIL", 3, "refund_source"),
-         CheckResult("no_duplicates", "silver", "payments", "PASS", 0, "payment_id")],
-        TS,
-    )
+    refunds = spark.createDataFrame([("Courier",), (None,)], "refund_source string")
+    rows = table_checks(refunds, layer="silver", table_name="refunds", not_null=["refund_source"], upstream=refunds, run_timestamp=run_time(TS))
     with pytest.raises(DataQualityError, match="not_null on refunds.refund_source"):
         raise_on_failures(rows.where(F.col("status") == "FAIL"))
     raise_on_failures(rows.where(F.col("status") == "XX"))

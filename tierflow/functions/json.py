@@ -50,13 +50,20 @@ def repair_order_date(text: Column | str) -> Column:
 
 
 def parse_json_typed(text: Column | str, schema: str = ORDER_SCHEMA) -> Column:
-    """JSON text → one struct; malformed text gives all-NULL fields, a mistyped field is NULL."""
-    return F.from_json(_col(text), schema)
+    """Text that is exactly one well-formed JSON object → one value of ``schema``; a mistyped field is NULL.
+
+    Anything else gives NULL: a cut line, a second object or other text after the first, single
+    quotes, ``NaN``. The parser itself stops after a complete object, so the text is parsed as the
+    first of two array elements: what follows an object then makes the array malformed or longer.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    pair = F.from_json(F.concat(F.lit("["), _col(text), F.lit(",null]")), f"ARRAY<{schema}>", options)
+    return F.get(F.get(F.filter(F.array(pair), lambda x: F.size(x) == 2), 0), 0)
 
 
 def json_text_fields(text: Column | str) -> Column:
     """JSON object text → ``map<string,string>`` of its top-level fields; NULL if not one object."""
-    return F.from_json(_col(text), TEXT_MAP)
+    return parse_json_typed(text, TEXT_MAP)
 
 
 def is_json_object(text: Column | str) -> Column:

@@ -29,7 +29,8 @@ def parse_integer_text(text: Column | str, data_type: str = "bigint") -> Column:
 
 def parse_decimal_text(text: Column | str, precision: int = 10, scale: int = 2) -> Column:
     """A number as text → DECIMAL(precision, scale), rounded half away from zero; NULL if not a number."""
-    wide = F.trim(_col(text)).try_cast("decimal(38,12)")
+    # As many decimals as leave room for the whole digits, so that only the last step rounds.
+    wide = F.trim(_col(text)).try_cast(f"decimal(38,{38 - precision - 1 + scale})")
     return F.round(wide, scale).try_cast(f"decimal({precision},{scale})")
 
 

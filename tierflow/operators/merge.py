@@ -15,6 +15,8 @@ multiplies rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +48,9 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
     keys = check_keys(keys)
     columns = list(target.columns) + [c for c in updates.columns if c not in target.columns]
     # Update keys are de-duplicated map-side first: a key repeated in the batch is one row in the join.
-    kept = target.join(updates.select(*keys).distinct(), on=keys, how="left_anti")
+    # Target rows without a key match nothing, so they need not meet in one partition.
+    whole = reduce(and_, (F.col(k).isNotNull() for k in keys))
+    kept = target.where(whole).join(updates.select(*keys).distinct(), on=keys, how="left_anti").unionByName(target.where(~whole))
     # Cast update columns to the target's types where both have the column.
     target_types = dict(target.dtypes)
     typed_updates = updates.select(

@@ -146,4 +146,6 @@ def _distinct_text(c: Column, data_type: str) -> Column:
         return F.base64(c)
     if data_type in ("double", "float"):
         return F.when(c == 0, F.lit("0")).otherwise(c.cast("string"))
+    if data_type == "timestamp":  # as text, two instants can look the same when clocks go back
+        return F.unix_micros(c).cast("string")
     return c.cast("string")

@@ -61,9 +61,9 @@ def standard_checks(
     return union_checks(checks)
 
 
-def log_checks(store: TableStore, checks: DataFrame) -> DataFrame:
+def log_checks(store: TableStore, checks: DataFrame, run_id: str | None = None) -> DataFrame:
     """Append one run's check rows to the audit table, keeping every earlier run; return this run's rows."""
-    return store.append(checks, AUDIT_LAYER, AUDIT_TABLE)
+    return store.append(checks, AUDIT_LAYER, AUDIT_TABLE, run_id)
 
 
 def gate(run_rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.functions import nested
-from tierflow.functions.json import json_path, json_text_fields, repair_order_date
+from tierflow.functions.json import json_path, json_text_fields, parse_json_typed, repair_order_date
 from tierflow.functions.sql_functions import register_full_name, register_payment_status
 from tierflow.functions.text import full_name_parts, parse_integer_text
 from tierflow.plans.jobs import RetailRun
@@ -45,7 +45,7 @@ def order_json_items(bronze_orders: DataFrame) -> DataFrame:
 
 def order_json_ids(bronze_orders: DataFrame) -> DataFrame:
     """``order_id`` as a 64-bit integer and ``items[0].item_id`` as a 32-bit integer; bad values are NULL."""
-    parsed = F.from_json(repair_order_date("value"), NESTED_ID_SCHEMA)
+    parsed = parse_json_typed(repair_order_date("value"), NESTED_ID_SCHEMA)
     return bronze_orders.select(
         parsed.getField("order_id").alias("order_id"),
         F.try_element_at(parsed.getField("items"), F.lit(1)).getField("item_id").alias("first_item_id"),

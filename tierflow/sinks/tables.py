@@ -44,8 +44,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _stamp() -> str:
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def _stamp(run_id: str | None = None) -> str:
+    return f"{int(time.time() * 1000):015d}-{run_id or uuid.uuid4().hex[:8]}"
 
 
 class TableStore:
@@ -90,15 +90,20 @@ class TableStore:
             df.createOrReplaceTempView(f"{layer}_{name}")
         return df
 
-    def overwrite(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+    def written_in(self, run_id: str, layer: str, name: str) -> str | None:
+        """The folder that run ``run_id`` committed for the table, so that a restarted run writes nothing twice."""
+        folders = self._committed(layer, name, "version=") + self._committed(layer, name, "batch=")
+        return next((f for f in folders if f.endswith(f"-{run_id}")), None)
+
+    def overwrite(self, df: DataFrame, layer: str, name: str, run_id: str | None = None) -> DataFrame:
         """Replace the table with ``df`` (new columns allowed) and return the new table."""
-        path = f"{self.location(layer, name)}/version={_stamp()}"
+        path = f"{self.location(layer, name)}/version={_stamp(run_id)}"
         df.write.mode("errorifexists").parquet(path)
         return self._publish(layer, name, path)
 
-    def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+    def append(self, df: DataFrame, layer: str, name: str, run_id: str | None = None) -> DataFrame:
         """Add ``df``'s rows to the table, keeping every earlier batch; return the rows just added."""
-        path = f"{self.location(layer, name)}/batch={_stamp()}"
+        path = f"{self.location(layer, name)}/batch={_stamp(run_id)}"
         df.write.mode("errorifexists").parquet(path)
         self._publish(layer, name, path)
         return self.spark.read.parquet(path)
@@ -112,15 +117,19 @@ class TableStore:
     def is_done(self, run_id: str, step: str) -> bool:
         return path_exists(self.spark, f"{self.root}/_runs/{run_id}/{step}")
 
-    def upsert(self, updates: DataFrame, layer: str, name: str, keys: Sequence[str]) -> DataFrame:
+    def upsert(self, updates: DataFrame, layer: str, name: str, keys: Sequence[str], run_id: str | None = None) -> DataFrame:
         """Create the table from ``updates`` on the first run; afterwards replace matched rows whole
         and insert the rest (see :func:`tierflow.operators.merge.merge_rows`).
 
-        Fails, changing nothing, when several update rows match one existing row.
+        Fails, changing nothing, when several update rows match one existing row. The updates are
+        staged first: they are used three times, and cleaning them again each time would cost more.
         """
         keys = check_keys(keys)
         if self.current_version(layer, name) is None:
-            return self.overwrite(updates, layer, name)
+            return self.overwrite(updates, layer, name, run_id)
         target = self.read(layer, name)
+        staged = f"{self.root}/_staged/{layer}-{name}-{_stamp()}"
+        updates.write.parquet(staged)
+        updates = self.spark.read.schema(updates.schema).parquet(staged)
         assert_no_duplicate_matches(target, updates, keys)
-        return self.overwrite(merge_rows(target, updates, keys), layer, name)
+        return self.overwrite(merge_rows(target, updates, keys), layer, name, run_id)

@@ -39,8 +39,11 @@ from tierflow.sources.feeds import typed_from_text
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 FIELDS = "fields"
 TEXT_MAP = "MAP<STRING, STRING>"
-# Widest delimited file the header-aware parser accepts.
-MAX_DELIMITED_COLUMNS = 32
+# File systems whose files pyarrow opens, under the names Hadoop and pyarrow give them.
+ARROW_SCHEMES = {
+    "file": "file", "s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs",
+    "hdfs": "hdfs", "viewfs": "viewfs", "abfs": "abfs", "abfss": "abfss",
+}
 
 
 def _lineage(df: DataFrame, extra_columns: Mapping[str, Column] | None) -> DataFrame:
@@ -53,16 +56,29 @@ def _reader(spark: SparkSession, batch: bool, options: Mapping[str, str] | None)
     reader = spark.read if batch else spark.readStream
     # Landing folders nest by day: list them recursively from one root instead of globbing
     # every day folder (a glob over many folders starts a listing job per trigger).
-    for k, v in {"recursiveFileLookup": "true", **(options or {})}.items():
+    # By default the stream ignores files a week older than the newest one; a file may land later than that.
+    for k, v in {"recursiveFileLookup": "true", "maxFileAge": "36500d", **(options or {})}.items():
         reader = reader.option(k, v)
     return reader
 
 
+def arrow_uri(path: str) -> str:
+    """The path as pyarrow names it; raises ``ValueError`` for a file system it cannot open."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return path
+    if scheme == "dbfs":  # mounted on every worker
+        return "file:///dbfs/" + rest.lstrip("/")
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"delimited files cannot be read from {scheme}: paths")
+    return f"{ARROW_SCHEMES[scheme]}:{rest}"
+
+
 def _first_line(path: str) -> str | None:
     """The first line of a file on any file system pyarrow can open (read in small chunks)."""
     from pyarrow import fs
 
-    filesystem, inner = fs.FileSystem.from_uri(path)
+    filesystem, inner = fs.FileSystem.from_uri(arrow_uri(path))
     data = b""
     with filesystem.open_input_stream(inner) as stream:
         while b"\n" not in data:
@@ -105,26 +121,33 @@ def _attach_headers(batches, sep: str = ",", quote: str = '"'):
         yield out
 
 
-def parse_delimited_lines(lines: DataFrame, sep: str = ",", quote: str = '"', max_columns: int = MAX_DELIMITED_COLUMNS) -> DataFrame:
+def parse_delimited_lines(lines: DataFrame, sep: str = ",", quote: str = '"') -> DataFrame:
     """Delimited text lines (``value``, ``file_path``, ``_block_start``) → one ``fields`` map per data line.
 
     Lines stay split across tasks however large a file is; each line is paired
     with its file's header names, so columns match by name, never by position.
     Blank lines are skipped; an empty field is NULL. A line without the quote
     character is split at the separator directly (exact for unquoted fields);
-    only quoted lines go through the CSV parser, which handles quoted
-    separators and doubled quotes.
+    only quoted lines are searched for fields by a pattern that passes over quoted
+    separators and doubled quotes. Lines may have any number of fields.
     """
-    schema = ", ".join(f"_c{i} STRING" for i in range(max_columns))
-    options = {"sep": sep, "quote": quote, "escape": quote, "mode": "PERMISSIVE"}
+    mark = "\\Q" + quote + "\\E"
     keep = [c for c in lines.columns if c not in ("value", "_block_start")]
     separator = "\\Q" + sep + "\\E"
 
     def fields_of(text: Column) -> Column:
         plain = F.transform(F.split(text, separator, -1), lambda x: F.nullif(x, F.lit("")))
-        parsed = F.from_csv(text, schema, options)
-        quoted = F.array(*[parsed.getField(f"_c{i}") for i in range(max_columns)])
-        return F.when(F.instr(text, quote) == 0, plain).otherwise(quoted)
+        # Each field with the separator before it: quoted (doubled quotes stand for one), or up to the next separator.
+        inner = f"(?:(?!{mark}).)*+(?:{mark}{mark}(?:(?!{mark}).)*+)*+"
+        field = f"{separator}({mark}{inner}{mark}(?={separator}|$)|(?:(?!{separator}).)*+)"
+        found = F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(field), 1)
+
+        def value(x: Column) -> Column:
+            whole = F.startswith(x, F.lit(quote)) & F.endswith(x, F.lit(quote)) & (F.char_length(x) > 1)
+            bare = F.replace(x.substr(F.lit(2), F.char_length(x) - 2), F.lit(quote * 2), F.lit(quote))
+            return F.nullif(F.when(whole, bare).otherwise(x), F.lit(""))
+
+        return F.when(F.instr(text, quote) == 0, plain).otherwise(F.transform(found, value))
 
     def fit(values: Column, n: Column) -> Column:
         padding = F.array_repeat(F.lit(None).cast("string"), F.greatest(n - F.size(values), F.lit(0)))
@@ -168,6 +191,7 @@ def read_files(
             F.from_json("value", TEXT_MAP).alias(FIELDS), "file_path", "ingested_at", *(extra_columns or {})
         )
     if fmt in ("csv", "delimited", "tsv"):
+        arrow_uri(source_path)  # fail now, not in the first task that needs a file's header
         lines = _lineage(reader.text(source_path), extra_columns).withColumn(
             "_block_start", F.col("_metadata.file_block_start")
         )
