@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 _RANDOM = np.random.default_rng(20240229)
 # One random odd 64-bit code for each byte value, and the multiplier of the polynomial hashes.
 BYTE_CODES = _RANDOM.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
+_AT_ONCE = 1 << 14
 _WORD_POWERS = np.array([pow(BASE, i, 2**64) for i in range(1024)], dtype=np.uint64)
 
 
@@ -17,6 +20,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def in_parts(what: Callable[[np.ndarray], np.ndarray], codes: np.ndarray, length: int) -> np.ndarray:
+    """What ``what`` gives for each ``length`` consecutive codes, in parts that the processor's cache can hold."""
+    stops = range(length - 1, max(length, len(codes)), _AT_ONCE)
+    return np.concatenate([what(codes[stop - length + 1 : stop + _AT_ONCE]) for stop in stops])
+
+
 def rolling(codes: np.ndarray, length: int) -> np.ndarray:
     """A hash of each ``length`` consecutive codes, built from hashes of half that length."""
     if length == 1:
@@ -39,18 +48,28 @@ def sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def repeated_hashes(hashes: np.ndarray) -> np.ndarray:
-    """True for every hash found twice or more, and for a few others."""
-    order = np.sort(hashes)
+def window_marks(codes: np.ndarray, length: int) -> np.ndarray:
+    """A 32-bit hash of each ``length`` consecutive codes."""
+    return in_parts(lambda part: (rolling(part, length) >> np.uint64(32)).astype(np.uint32), codes, length)
+
+
+def minimisers(codes: np.ndarray, length: int, anchor: int) -> np.ndarray:
+    """The smallest hash of any ``anchor`` codes in each ``length`` consecutive ones."""
+    return in_parts(lambda part: sliding_minimum(mixed(rolling(part, anchor)), length - anchor + 1), codes, length)
+
+
+def repeated_marks(marks: np.ndarray) -> np.ndarray:
+    """True for every 32-bit hash found twice or more, and for a few others."""
+    order = np.sort(marks)
     twice = order[1:][order[1:] == order[:-1]]
     table = np.zeros(1 << 22, dtype=bool)
-    table[twice >> np.uint64(42)] = True
-    return table[hashes >> np.uint64(42)]
+    table[twice >> np.uint32(10)] = True
+    return table[marks >> np.uint32(10)]
 
 
 def byte_units(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and code of every byte."""
-    starts = np.arange(len(text))
+    starts = np.arange(len(text), dtype=np.int32 if len(text) < 2**31 - 1 else np.int64)
     return starts, starts + 1, BYTE_CODES[text]
 
 

@@ -12,35 +12,39 @@ from tierflow.llm.shingle_units import byte_units
 from tierflow.llm.superkmers import Windows, covered, repeated_ranges, with_ranges
 
 
-def _match_before(values: np.ndarray, common: np.ndarray) -> np.ndarray:
+def _match_before(values: np.ndarray, common: np.ndarray, least: int) -> np.ndarray:
     """For each suffix in suffix order, its match with the nearest preceding suffix of smaller value.
 
     ``common[i]`` is the prefix that suffixes i - 1 and i share. All suffixes jump at once, each over
     what its last candidate has already skipped, so the search ends after a logarithmic number of steps.
+    A search ends early, with 0, when its match has become shorter than ``least``.
     """
-    near, shared = np.arange(-1, len(values) - 1), common.copy()
-    active = np.flatnonzero(near >= 0)
-    while len(active := active[(near[active] >= 0) & (values[near[active]] >= values[active])]):
+    near, shared = np.arange(-1, len(values) - 1), np.where(common < least, 0, common)
+    active = np.flatnonzero(shared)
+    while len(active := active[values[near[active]] >= values[active]]):
         at = near[active]
         shared[active], near[active] = np.minimum(shared[active], shared[at]), near[at]
-    shared[near < 0] = 0
+        active = active[shared[active] > 0]
     return shared
 
 
-def longest_previous_factors(windows: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """The longest prefix of each suffix that also starts in a document with a smaller id.
+def longest_previous_factors(windows: np.ndarray, docs: np.ndarray, least: int = 1) -> np.ndarray:
+    """The longest prefix of each suffix that also starts in a document with a smaller id; 0 if shorter than ``least``.
 
     ``windows`` holds the suffixes cut to the length that matters, one in a row. The suffix array sorts
     them; the previous and the next smaller document in that order give the longest match.
     """
     width = windows.shape[1]
-    windows = np.ascontiguousarray(windows)
-    order = np.argsort(windows.view(f"S{width}").ravel(), kind="stable")
-    windows, docs = windows[order], docs[order]
-    differs = windows[1:] != windows[:-1]
-    common = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
-    before = _match_before(docs, np.r_[0, common])
-    after = _match_before(docs[::-1], np.r_[0, common[::-1]])[::-1]
+    suffixes = np.ascontiguousarray(windows).view(f"S{width}").ravel()
+    order = np.argsort(suffixes, kind="stable")
+    suffixes, docs = suffixes[order], docs[order]
+    differs = suffixes[1:] != suffixes[:-1]
+    common = np.where(differs, 0, width)
+    if least < width:
+        at, rows = np.flatnonzero(differs), suffixes.view(np.uint8).reshape(-1, width)
+        common[at] = (rows[at + 1] != rows[at]).argmax(axis=1)
+    before = _match_before(docs, np.r_[0, common], least)
+    after = _match_before(docs[::-1], np.r_[0, common[::-1]], least)[::-1]
     factors = np.empty(len(docs), np.int64)
     factors[order] = np.maximum(before, after)
     return factors
@@ -49,7 +53,7 @@ def longest_previous_factors(windows: np.ndarray, docs: np.ndarray) -> np.ndarra
 def _earlier(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray, docs: np.ndarray) -> np.ndarray:
     width = int(ends[0] - starts[0])
     rows = np.lib.stride_tricks.sliding_window_view(buffer, width)[starts]
-    return longest_previous_factors(rows, docs) >= width
+    return longest_previous_factors(rows, docs, width) == width
 
 
 def dedup_substrings(

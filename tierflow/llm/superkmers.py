@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.shingle_units import mixed, repeated_hashes, rolling, sliding_minimum
+from tierflow.llm.shingle_units import minimisers, mixed, repeated_marks, window_marks
 
 PACKET = "bucket int, head binary, text binary"
 
@@ -56,7 +56,8 @@ class Chunk:
         self.whole = self.piece[:count] == self.piece[how.length - 1 :][:count]
         self.gone = np.zeros(count, dtype=bool)
         if count:
-            doubtful = np.flatnonzero(self.whole & repeated_hashes(rolling(self.codes, how.length)))
+            whole = np.flatnonzero(self.whole)
+            doubtful = whole[repeated_marks(window_marks(self.codes, how.length)[whole])]
             if len(doubtful):
                 owner = docs[self.piece[doubtful]]
                 ends = self.ends[doubtful + how.length - 1]
@@ -78,7 +79,7 @@ class Chunk:
         left = self.whole & ~self.gone
         if not left.any():
             return
-        least = sliding_minimum(mixed(rolling(self.codes, anchor)), length - anchor + 1)
+        least = minimisers(self.codes, length, anchor)
         at = np.flatnonzero(left)
         new = np.flatnonzero((np.diff(at) != 1) | (np.diff(least[at]) != 0) | (np.diff(self.piece[at]) != 0)) + 1
         first, last = at[np.r_[0, new]], at[np.r_[new, len(at)] - 1]
