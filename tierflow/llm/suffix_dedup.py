@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tierflow.llm.shingle_units import byte_units
+from tierflow.llm.shingle_units import byte_units, in_parts
 from tierflow.llm.superkmers import Windows, covered, repeated_ranges, with_ranges
 
 
@@ -37,12 +37,18 @@ def longest_previous_factors(windows: np.ndarray, docs: np.ndarray, least: int =
     width = windows.shape[1]
     suffixes = np.ascontiguousarray(windows).view(f"S{width}").ravel()
     order = np.argsort(suffixes, kind="stable")
-    suffixes, docs = suffixes[order], docs[order]
-    differs = suffixes[1:] != suffixes[:-1]
-    common = np.where(differs, 0, width)
-    if least < width:
-        at, rows = np.flatnonzero(differs), suffixes.view(np.uint8).reshape(-1, width)
-        common[at] = (rows[at + 1] != rows[at]).argmax(axis=1)
+    docs = docs[order]
+
+    def shared(part: np.ndarray) -> np.ndarray:
+        own = suffixes[part]
+        differs = own[1:] != own[:-1]
+        prefixes = np.where(differs, 0, width)
+        if least < width:
+            at, rows = np.flatnonzero(differs), own.view(np.uint8).reshape(-1, width)
+            prefixes[at] = (rows[at + 1] != rows[at]).argmax(axis=1)
+        return prefixes
+
+    common = in_parts(shared, order, 2)
     before = _match_before(docs, np.r_[0, common], least)
     after = _match_before(docs[::-1], np.r_[0, common[::-1]], least)[::-1]
     factors = np.empty(len(docs), np.int64)

@@ -91,7 +91,7 @@ class Chunk:
         begin, end = self.starts[first].tolist(), self.ends[last + length - 1].tolist()
         text, gap = self.text, b" " if self.how.units.__name__ == "word_units" else b""
         edges = np.r_[0, np.flatnonzero(np.diff(bucket)) + 1, len(bucket)].tolist()
-        press = zstandard.ZstdCompressor(level=3).compress
+        press = zstandard.ZstdCompressor(level=6).compress
         for a, b in zip(edges, edges[1:]):
             body = gap.join([text[x:y] for x, y in zip(begin[a:b], end[a:b])]) + gap
             yield int(bucket[a]), press(pack_numbers(head[:, a:b])), press(body)
