@@ -89,15 +89,15 @@ def _as_text(c: Column, data_type: str) -> Column:
     return c.cast("string")
 
 
-def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def column_profile(df: DataFrame, approximate: bool = False, lg_buckets: int = 14) -> DataFrame:
     """One row per column: ``data_type, null_count, distinct_count, min_value, max_value``.
 
     Minimum and maximum are taken on the typed values (strings by code point)
     and written as text; timestamps as UTC ``yyyy-MM-dd HH:mm:ss`` with a
     fraction only when it is not zero.
 
-    NULL counts, extremes (and, with ``approximate``, HyperLogLog++ distinct
-    sketches with relative standard deviation ``rsd``) come from one keyless
+    NULL counts, extremes (and, with ``approximate``, HyperLogLog distinct
+    sketches of ``2 ** lg_buckets`` buckets, by default about 1 % off) come from one keyless
     aggregation. Exact distinct counts stack every non-NULL value as
     ``(column index, value text)``, de-duplicate with a hash aggregation that
     is combined map-side, and count per column — one shuffle of distinct pairs
@@ -105,11 +105,12 @@ def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01)
     """
     dtypes = df.dtypes
     aggs = []
-    for i, (c, _t) in enumerate(dtypes):
+    for i, (c, t) in enumerate(dtypes):
         x = F.col(c)
         aggs += [F.count_if(x.isNull()).alias(f"_n{i}"), F.min(x).alias(f"_lo{i}"), F.max(x).alias(f"_hi{i}")]
         if approximate:
-            aggs.append(F.approx_count_distinct(x, rsd).alias(f"_d{i}"))
+            value = x if t in ("bigint", "int", "string") else _distinct_text(x, t)
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_buckets)).alias(f"_d{i}"))
     one = df.agg(*aggs)
     rows = F.array(
         *[

@@ -16,6 +16,11 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 # Which earlier statements each statement reads.
 DEPENDS_ON = {
+    "silver_customers": ["typed_customers"],
+    "customer_tier_revenue": ["silver_customers", "gold_order_summary_monthly"],
+    "customer_retention": ["gold_order_summary_monthly"],
+    "refund_rate_by_month": ["silver_payments", "silver_refunds"],
+    "bought_together": ["silver_orders"],
     "silver_orders": ["order_documents"],
     "unparseable_orders": ["order_documents"],
     "gold_order_summary_monthly": ["silver_orders"],

@@ -6,6 +6,8 @@ composed, unit-tested on small inline rows, and planned by Catalyst as a whole.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,13 +44,14 @@ SILVER_CUSTOMER_COLUMNS = [
 ADDRESS_OUTPUT_COLUMNS = [f"{t}_{c}" for t in ADDRESS_TYPES for c in ADDRESS_COLUMNS]
 
 
-def clean_customers(bronze: DataFrame) -> DataFrame:
+def clean_customers(bronze: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Typed customers, one row per id: the newest record by ``created_timestamp``.
 
     Casts come first (ids: integer text after trimming; dates ``yyyy-MM-dd``;
     times as UTC), NULL ids are dropped, then the latest record wins: NULL times
     rank last and ties go to the greatest name, birth date, email, member-since
-    date and telephone, NULL lowest.
+    date and telephone, NULL lowest. ``extra`` names further columns to keep as sent; among
+    records alike in all others, the one with the greatest of these wins.
     """
     typed = bronze.select(
         parse_integer_text("customer_id").alias("customer_id"),
@@ -58,13 +61,14 @@ def clean_customers(bronze: DataFrame) -> DataFrame:
         parse_iso_date("member_since").alias("member_since"),
         F.col("telephone"),
         parse_utc_timestamp("created_timestamp").alias("created_timestamp"),
+        *extra,
     )
     return latest_per_key(
         drop_null_keys(typed, CUSTOMER_KEYS),
         keys=CUSTOMER_KEYS,
         order_by="created_timestamp",
-        tie_breakers=["customer_name", "date_of_birth", "email", "member_since", "telephone"],
-        keep=SILVER_CUSTOMER_COLUMNS,
+        tie_breakers=["customer_name", "date_of_birth", "email", "member_since", "telephone", *extra],
+        keep=[*SILVER_CUSTOMER_COLUMNS, *extra],
     )
 
 

@@ -10,6 +10,7 @@ from tierflow.functions.json import json_path, json_text_fields, parse_json_type
 from tierflow.functions.sql_functions import register_full_name, register_payment_status
 from tierflow.functions.text import full_name_parts, parse_integer_text
 from tierflow.plans.jobs import RetailRun
+from tierflow.plans.retail import clean_orders
 
 # The LIKE pattern and price threshold the item reports use by default.
 NAME_PATTERN = "%Lamp%"
@@ -65,15 +66,15 @@ def nest_order_items(orders: DataFrame) -> DataFrame:
     item = F.struct("item_id", "name", "price", "quantity")
     nested_items = valid.groupBy("order_id").agg(F.sort_array(F.collect_set(item)).alias("items"))
 
-    def key_of(x):
-        return F.concat_ws("#", x.getField("name"), x.getField("item_id").cast("string"))
+    def dearest(x, i):
+        """Items are sorted, so the last one of an id and name has their largest price."""
+        after = F.get("items", i + 1)
+        same = after["item_id"].eqNullSafe(x["item_id"]) & after["name"].eqNullSafe(x["name"])
+        return x["name"].isNotNull() & x["item_id"].isNotNull() & ~same
 
-    named = F.filter("items", lambda x: x.getField("name").isNotNull() & x.getField("item_id").isNotNull())
-    keys = F.array_distinct(F.transform(named, key_of))
-    prices = F.transform(
-        keys, lambda k: F.array_max(F.transform(F.filter(named, lambda x: key_of(x) == k), lambda x: x.getField("price")))
-    )
-    return nested_items.select("order_id", "items", F.map_from_arrays(keys, prices).alias("price_by_item"))
+    priced = F.filter("items", dearest)
+    keys = F.transform(priced, lambda x: F.concat_ws("#", x["name"], x["item_id"].cast("string")))
+    return nested_items.select("order_id", "items", F.map_from_arrays(keys, priced["price"]).alias("price_by_item"))
 
 
 def json_field(spark: SparkSession, feed_folder: str) -> DataFrame:
@@ -92,8 +93,7 @@ def json_nested_cast(spark: SparkSession, feed_folder: str) -> DataFrame:
 
 
 def _nested(spark: SparkSession, feed_folder: str) -> DataFrame:
-    run = RetailRun(spark, feed_folder)
-    return run.store.overwrite(nest_order_items(run.silver("orders")), "gold", "order_items_nested")
+    return nest_order_items(clean_orders(RetailRun(spark, feed_folder).bronze("orders")))
 
 
 def build_nested(spark: SparkSession, feed_folder: str) -> DataFrame:
