@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -84,6 +85,26 @@ def test_benchmark_items(spark, docs):
     assert without_benchmark_items(docs, none).count() == docs.count()
 
 
+def test_benchmark_items_in_other_case_encoding_and_punctuation(spark):
+    # Questions made up for the test.
+    items = [
+        (1, "Où l'été éphémère précède-t-il la forêt gelée près du château ? L'été précède la forêt."),
+        (2, "¿Cuántos años cumplió aquel niño pequeñísimo según la canción? Cumplió años según la canción."),
+        (3, "長い川はどの山から海まで流れていますか"),
+        (4, "Which \"old\" river runs past the mill and the town? It runs past the town."),
+    ]
+    indexes = benchmark_indexes(spark.createDataFrame(items, "item_id long, text string"))
+    held = [
+        (1, items[0][1].upper().replace("'", "\u2019")),
+        (2, unicodedata.normalize("NFD", items[1][1].upper())),
+        (3, "昨日の質問「" + items[2][1] + "」に答えます"),
+        (4, "\u2014" + items[3][1].replace('"old"', "\u201cold\u201d").replace(" ", "\u00a0") + "\u2014"),
+        (5, "Où la forêt gelée ? 山から海"),
+    ]
+    found = find_benchmark_items(spark.createDataFrame(held, "doc_id long, text string"), indexes).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 3), (4, 4)}
+
+
 def test_licenses(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal"
     texts = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import chain, repeat
@@ -14,6 +15,18 @@ from pyspark.sql import functions as F
 
 from tierflow.llm.license_scan import words_of
 
+# Invisible characters, which may stand inside a word: soft hyphens, joiners, marks of direction, variation selectors.
+_INVISIBLE = re.compile("[\u00ad\u034f\u061c\u180b-\u180f\u200b-\u200f\u202a-\u202e\u2060-\u206f\ufe00-\ufe0f\ufeff\U000e0000-\U000e0fff]+")
+_MARKS = "".join(c for c in map(chr, range(0x300, 0x20000)) if unicodedata.category(c)[0] == "M")
+# Beyond ASCII, whatever is no letter, digit or mark on one parts words.
+_BETWEEN_WORDS = re.compile(f"[^\\x00-\\x7f\\w{_MARKS}]+")
+# Signs typed for an apostrophe that Unicode counts as letters or marks.
+_APOSTROPHES = "\u00b4\u02bb\u02bc"
+# Thai, Lao, Burmese, Khmer, Tai and Javanese letters, kana, bopomofo, Yi and Chinese characters: written without spaces.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u1b00-\u1b7f\u3005-\u3007\u3040-\u312f\u31a0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\ua4cf\ua980-\ua9ff\uaa60-\uaadf\U0001b000-\U0001b16f\U00020000-\U0003ffff]+"
+)
 _SENTENCE_END = re.compile(rb"(?<=[.?!])\s+")
 _K1, _B = 1.2, 0.75
 _BLOCKS = 32
@@ -22,6 +35,23 @@ _AT_ONCE = 2048  # passages
 _WORDS_AT_ONCE = 1 << 18
 
 
+def compared_words(text: bytes) -> list[bytes]:
+    """The words of a text in the form in which they are compared: without case, punctuation and invisible characters.
+
+    Characters of equal meaning count as equal, however they are encoded. In scripts without spaces
+    each character is a word.
+    """
+    if not text.isascii():
+        plain = _INVISIBLE.sub("", text.decode(errors="replace"))
+        for sign in _APOSTROPHES:
+            plain = plain.replace(sign, "'")
+        plain = unicodedata.normalize("NFKC", plain)
+        plain = unicodedata.normalize("NFKC", plain.casefold()).replace("i\u0307", "i").replace("\u0131", "i")
+        plain = _BETWEEN_WORDS.sub(" ", plain)
+        text = _UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", plain).encode()
+    return words_of(text)
+
+
 def _shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return {tuple(words[i : i + _SHINGLE]) for i in range(max(1, len(words) - _SHINGLE + 1))} if words else set()
 
@@ -36,7 +66,7 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int, str]], min_score: float, min_overlap: float):
         self.min_score, self.min_overlap = min_score, min_overlap
-        texts = [(i, t.encode(), words_of(t.encode())) for i, t in items if t]
+        texts = [(i, t.encode(), compared_words(t.encode())) for i, t in items if t]
         texts = [x for x in texts if x[2]]
         self.ids = [i for i, _, _ in texts]
         self.parts = [self._question_and_answer(text) for _, text, _ in texts]
@@ -61,7 +91,7 @@ class BenchmarkIndex:
     def _question_and_answer(text: bytes) -> tuple[set, set]:
         """Shingles of the question, or its words if they are too few, and words of the answer, the last of several sentences."""
         *question, answer = _SENTENCE_END.split(text.strip())
-        question, answer = (words_of(b" ".join(question)), words_of(answer)) if question else (words_of(answer), [])
+        question, answer = (compared_words(b" ".join(question)), compared_words(answer)) if question else (compared_words(answer), [])
         return _shingles(question) if len(question) >= _SHINGLE else set(question), set(answer)
 
     def retrieve(self, texts: list[list[bytes]]) -> Iterator[tuple[int, int, int, float]]:
@@ -105,7 +135,7 @@ class BenchmarkIndex:
         """Number of the text, item id, score, question overlap and answer overlap of each item that a text holds."""
         held, first, size = [], 0, 0
         for text in texts:
-            held.append(words_of(text or b""))
+            held.append(compared_words(text or b""))
             size += len(held[-1])
             if size >= _WORDS_AT_ONCE:
                 yield from self._verified(held, first)
@@ -142,7 +172,7 @@ def find_benchmark_items(docs: DataFrame, indexes: list[BenchmarkIndex], id_col:
 
     Every passage of every document is looked up. An item counts as found if ``min_overlap`` of the
     five-word shingles of its question and of the words of its answer, its last sentence, stand in one
-    passage. Words are compared without case and punctuation. A NULL or empty text holds none.
+    passage. Words are compared by :func:`compared_words`. A NULL or empty text holds none.
     """
     kind = dict(docs.dtypes)[id_col]
     names = ["item_id", "score", "question_overlap", "answer_overlap"]
