@@ -3,14 +3,18 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 import xxhash
+import zstandard
 
 from tierflow.llm.components import components
 from tierflow.llm.line_dedup import dedup_lines
-from tierflow.llm.passage_dedup import dedup_passages
+from tierflow.llm.passage_dedup import _normal, dedup_passages, earlier_by_sorting
+from tierflow.llm.shingle_units import anchor_marks, word_units
 from tierflow.llm.simhash_dedup import keep_one_of_each_class, near_duplicates, near_links
 from tierflow.llm.suffix_dedup import dedup_substrings
+from tierflow.llm.superkmers import Chunk, Windows, common_anchors, repeated_ranges
 
 # Columns whose names the operators might use themselves.
 SCHEMA = "doc_id long, text string, id int, position int, fingerprint string, gone_id int"
@@ -74,6 +78,34 @@ def test_strings(docs, texts):
         assert row.n_removed == sum(gone) == sum(s.stop - s.start for s in row.spans)
 
 
+def test_windows_around_a_frequent_word_pair_spread_over_buckets(spark):
+    rng = random.Random(8)
+    anchors = {w: int(anchor_marks(word_units(np.frombuffer(f"{w} the ".encode(), np.uint8))[2], 2)[0]) for w in map("of{}".format, range(200))}
+    pair = f"{min(anchors, key=anchors.get)} the"  # its hash is small, so that most windows around it would choose it
+    texts = [" ".join(f"{pair} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(9)) for _ in range(60)) for _ in range(40)]
+    texts += [texts[3][200:900], f"{pair} " * 40, f"{pair} " * 50]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    how = Windows(13, 2, _normal, word_units, earlier_by_sorting, chunk_bytes=2000)
+    common = common_anchors(docs, how)
+
+    def largest(common) -> float:
+        sizes = defaultdict(int)
+        for doc, text in enumerate(texts):
+            data = _normal(text.encode())
+            chunk = Chunk(how, data, np.array([doc]), np.array([0]), np.array([data.count(b" ")]))
+            for bucket, _, body in chunk.packets(64, common):
+                sizes[bucket] += len(zstandard.decompress(body))
+        return max(sizes.values()) / sum(sizes.values())
+
+    assert largest(None) > 0.5 and largest(common) < 0.1
+    words = [t.split() for t in texts]
+    first = first_documents(words, 13)
+    found = defaultdict(set)
+    for row in repeated_ranges(docs, how, "id", "text", 64).collect():
+        found[row.id].update(range(row.start, row.stop))
+    assert found == {i: {n for n, g in enumerate(gone) if g} for i, w in enumerate(words) if any(gone := covered(w, 13, first, i))}
+
+
 @pytest.mark.parametrize("min_docs", [2, 3])
 def test_lines(docs, texts, min_docs):
     def key(line):

@@ -11,6 +11,7 @@ _RANDOM = np.random.default_rng(20240229)
 BYTE_CODES = _RANDOM.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
 _AT_ONCE = 1 << 14
+_LAST = np.uint64(1 << 63)
 _WORD_POWERS = np.array([pow(BASE, i, 2**64) for i in range(1024)], dtype=np.uint64)
 
 
@@ -53,9 +54,32 @@ def window_marks(codes: np.ndarray, length: int) -> np.ndarray:
     return in_parts(lambda part: (rolling(part, length) >> np.uint64(32)).astype(np.uint32), codes, length)
 
 
-def minimisers(codes: np.ndarray, length: int, anchor: int) -> np.ndarray:
-    """The smallest hash of any ``anchor`` codes in each ``length`` consecutive ones."""
-    return in_parts(lambda part: sliding_minimum(mixed(rolling(part, anchor)), length - anchor + 1), codes, length)
+def anchor_marks(codes: np.ndarray, anchor: int) -> np.ndarray:
+    """A hash of each ``anchor`` consecutive codes, by whose order the minimiser is chosen."""
+    return mixed(rolling(codes, anchor))
+
+
+def minimisers(codes: np.ndarray, length: int, anchor: int, common: np.ndarray | None = None) -> np.ndarray:
+    """The smallest hash of any ``anchor`` codes in each ``length`` consecutive ones.
+
+    ``common`` tells by the first 20 bits of a hash whether it is too frequent to be chosen. Where all
+    are, a hash of the whole window takes their place; so equal windows always get equal values.
+    """
+
+    def least(part: np.ndarray) -> np.ndarray:
+        marks = anchor_marks(part, anchor)
+        if common is None:
+            return sliding_minimum(marks, length - anchor + 1)
+        frequent = common.take((marks >> np.uint64(44)).view(np.int64))
+        marks >>= np.uint64(1)
+        marks[frequent] |= _LAST
+        found = sliding_minimum(marks, length - anchor + 1)
+        at = np.flatnonzero(found >= _LAST)
+        if len(at):
+            found[at] = mixed(rolling(part, length))[at]
+        return found
+
+    return in_parts(least, codes, length)
 
 
 def repeated_marks(marks: np.ndarray) -> np.ndarray:

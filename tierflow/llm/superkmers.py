@@ -6,6 +6,9 @@ so equal windows of all documents meet in one bucket although each text is sent
 times, compressed. Every task first judges its own documents and sends only the windows that are
 still the earliest it knows; so a passage that a third of all documents share reaches its bucket
 once a task, not once a document.
+
+Windows around a frequent anchor, such as a pair of very common words, would all meet in one bucket.
+Anchors of which that is to be feared are found in a sample beforehand and never chosen as minimisers.
 """
 
 from __future__ import annotations
@@ -19,9 +22,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.shingle_units import minimisers, mixed, repeated_marks, window_marks
+from tierflow.llm.shingle_units import anchor_marks, minimisers, mixed, repeated_marks, window_marks
 
 PACKET = "bucket int, head binary, text binary"
+_SAMPLE_BYTES = 1 << 20
+_PIECE = 2048  # characters
+_PIECES_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -73,13 +79,13 @@ class Chunk:
         shift = self.shift[self.piece[first]]
         return self.docs[self.piece[first]], first + shift, last + shift + self.how.length
 
-    def packets(self, buckets: int) -> Iterator[tuple[int, bytes, bytes]]:
-        """The windows that are left, as super-k-mers packed by bucket."""
+    def packets(self, buckets: int, common: np.ndarray | None = None) -> Iterator[tuple[int, bytes, bytes]]:
+        """The windows that are left, as super-k-mers packed by bucket; ``common`` as in :func:`minimisers`."""
         length, anchor = self.how.length, self.how.anchor
         left = self.whole & ~self.gone
         if not left.any():
             return
-        least = minimisers(self.codes, length, anchor)
+        least = minimisers(self.codes, length, anchor, common)
         at = np.flatnonzero(left)
         new = np.flatnonzero((np.diff(at) != 1) | (np.diff(least[at]) != 0) | (np.diff(self.piece[at]) != 0)) + 1
         first, last = at[np.r_[0, new]], at[np.r_[new, len(at)] - 1]
@@ -144,6 +150,39 @@ def _chunks(how: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
         yield chunk()
 
 
+def common_anchors(texts: DataFrame, how: Windows) -> np.ndarray | None:
+    """The anchors that could bring more than four times ``chunk_bytes`` of text to one bucket, for :func:`minimisers`.
+
+    ``texts`` has the columns ``id`` and ``text``. Each place of an anchor brings at most two windows'
+    length of text to its bucket. The places are estimated from pieces of the texts, about 1 MB or one
+    piece in 512; they decide only where windows meet, not which windows are found.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    most = 4 * how.chunk_bytes / (2 * how.length)
+    if size <= most:
+        return None
+    every = min(512, size // _SAMPLE_BYTES + 1)
+    numbers = F.sequence(F.lit(0), F.floor(F.char_length("text") / _PIECE).cast("int"))
+    chosen = F.explode(F.filter(numbers, lambda i: F.pmod(F.xxhash64("id", i), F.lit(every)) == 0))
+    pieces = texts.select("text", chosen.alias("i")).select(F.substring("text", F.col("i") * _PIECE + 1, F.lit(_PIECE)).alias("piece"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, _PIECES_AT_ONCE):
+                part = batch.column(0).slice(first, _PIECES_AT_ONCE).cast(pa.binary()).to_pylist()
+                text = b"".join(map(how.normal, part))
+                codes = how.units(np.frombuffer(text, np.uint8))[2]
+                if len(codes) >= how.anchor:
+                    marks, places = np.unique(anchor_marks(codes, how.anchor) >> np.uint64(32), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(marks.astype(np.int64)), pa.array(places * (len(text) / len(codes)))], ["mark", "size"])
+
+    sizes = pieces.mapInArrow(count, "mark long, size double").groupBy("mark").agg(F.sum("size").alias("size"))
+    slots = sizes.where(F.col("size") * every > most).select(F.shiftright("mark", 12).alias("slot")).distinct().collect()
+    common = np.zeros(1 << 20, dtype=bool)
+    common[[row.slot for row in slots]] = True
+    return common if slots else None
+
+
 def repeated_ranges(docs: DataFrame, how: Windows, id_col: str, text_col: str, buckets: int | None = None) -> DataFrame:
     """Columns ``id``, ``start`` and ``stop``: units covered by windows that also start in a document with a smaller id.
 
@@ -154,7 +193,7 @@ def repeated_ranges(docs: DataFrame, how: Windows, id_col: str, text_col: str, b
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, chunk in enumerate(_chunks(how, batches)):
-            rows = list(chunk.packets(buckets))
+            rows = list(chunk.packets(buckets, common))
             found = np.stack(chunk.ranges())
             if found.shape[1]:  # judged here already: passes through any bucket
                 rows.append((int(found[0, 0] + number) % buckets, zstandard.compress(pack_numbers(found)), None))
@@ -178,7 +217,9 @@ def repeated_ranges(docs: DataFrame, how: Windows, id_col: str, text_col: str, b
         return pa.table(dict(zip(("id", "start", "stop"), np.concatenate(found, axis=1))))
 
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    packets = own.where("id is not null and text is not null").mapInArrow(send, PACKET)
+    own = own.where("id is not null and text is not null")
+    common = common_anchors(own, how)
+    packets = own.mapInArrow(send, PACKET)
     return packets.groupBy("bucket").applyInArrow(judge, "id long, start long, stop long")
 
 
