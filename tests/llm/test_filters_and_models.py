@@ -122,6 +122,31 @@ def test_licenses(spark):
     assert all(not found[i].phrases and not found[i].notices for i in (3, 4, 5))
 
 
+def test_licences_of_one_family_are_told_apart(spark):
+    work = "This work is licensed under a Creative Commons {} License."
+    gnu = "is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    texts = {
+        work.format("Attribution 4.0 International"): "cc-by",
+        work.format("Attribution 3.0 Unported"): "cc-by",
+        work.format("Attribution-ShareAlike 4.0 International"): "cc-by-sa",
+        work.format("Attribution-NoDerivs 3.0 Unported"): "cc-by-nd",
+        work.format("Attribution-NonCommercial-ShareAlike 4.0 International"): "cc-by-nc-sa",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "Licensed under CC BY 4.0.": "cc-by",
+        "This program " + gnu.format(""): "gpl",
+        "This library " + gnu.format("Lesser "): "lgpl",
+        "This program " + gnu.format("Affero "): "agpl",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice": "isc",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use": "unlicense",
+        "To the extent possible under law, Ann Example has waived all copyright and related or neighboring rights to Example": "cc0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at": "epl",
+        "Distributed under the Boost Software License, Version 1.0.": "boost",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications": "zlib",
+    }
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: {n.label for n in r.notices} for r in found} == {i: {label} for i, label in enumerate(texts.values())}
+
+
 @pytest.fixture(scope="module")
 def pieces():
     if not os.environ.get("TOKENIZER_DIR"):

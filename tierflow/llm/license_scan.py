@@ -57,14 +57,18 @@ class NoticeScanner:
         return places, self._chained(long)
 
     def _chained(self, matches: list[tuple[int, int, int, int]]) -> list[tuple]:
-        """Matches of one notice, in its order and close together, joined to spans."""
+        """Matches of one notice, in its order and close together, joined to spans.
+
+        Licences of one family share most of their wording: of different labels for one place, the one
+        with the most words found counts, and of those the one that is covered best.
+        """
         chains: dict[int, list[int]] = {}
-        spans = []
+        spans: list[tuple[int, tuple]] = []
 
         def close(text: int) -> None:
             start, stop, _, covered = chains.pop(text)
             if covered >= self.min_covered * len(self.texts[text]):
-                spans.append((self.labels[text], start, stop, covered / len(self.texts[text])))
+                spans.append((covered, (self.labels[text], start, stop, covered / len(self.texts[text]))))
 
         for text, end, length, at in matches:
             if text in chains and (end - length - chains[text][1] > self.max_gap or at <= chains[text][2]):
@@ -73,7 +77,15 @@ class NoticeScanner:
             chains[text] = [start, end, at, covered + at - max(reached, at - length)]
         for text in list(chains):
             close(text)
-        return spans
+
+        def outdone(words: int, span: tuple) -> bool:
+            label, start, stop, share = span
+            return any(
+                other[0] != label and (n, other[3]) > (words, share) and 2 * (min(stop, other[2]) - max(start, other[1])) > stop - start
+                for n, other in spans
+            )
+
+        return [span for words, span in spans if not outdone(words, span)]
 
 
 def scan_licenses(
