@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow.llm.chat_format import format_conversations, read_turns, restore
 from tierflow.llm.decontamination import benchmark_indexes, find_benchmark_items
 from tierflow.llm.language_id import predict_languages, train_language_model
 from tierflow.llm.license_scan import scan_licenses
@@ -99,3 +104,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", "doc_id", "text", "lang")
     model = train_language_model(docs.where(_remainder(4) != 2))
     return predict_languages(docs, model).select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """What each formatted conversation holds, read back from its text: turns, and the part that a model learns."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, loss in zip(batch.column("formatted"), batch.column("loss")):
+                text = text.as_py()
+                turns = read_turns(text)
+                learned = "".join(restore(text[p["start"] : p["end"]]) for p in loss.as_py())
+                whole = "".join(f"{role}\n{said}\n" for role, said in turns)
+                digests = [hashlib.sha256(t.encode()).hexdigest() for t in (whole, learned)]
+                rows.append((len(turns), digests[0], len(learned), digests[1], len(text)))
+            columns = [pa.array(c) for c in zip(*rows)]
+            if columns:
+                yield pa.RecordBatch.from_arrays([batch.column("conv_id"), *columns], names)
+
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    kinds = [dict(conversations.dtypes)["conv_id"], "long", "string", "long", "string", "long"]
+    formatted = format_conversations(conversations).select("conv_id", "formatted", "loss")
+    return formatted.mapInArrow(read, ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
