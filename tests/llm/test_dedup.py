@@ -1,5 +1,6 @@
 """Line, passage, string and near-duplicate removal against brute force on small tables with odd rows."""
 
+import itertools
 import random
 from collections import defaultdict
 
@@ -12,7 +13,7 @@ from tierflow.llm.components import components
 from tierflow.llm.line_dedup import dedup_lines
 from tierflow.llm.passage_dedup import _normal, dedup_passages, earlier_by_sorting
 from tierflow.llm.shingle_units import anchor_marks, word_units
-from tierflow.llm.simhash_dedup import keep_one_of_each_class, near_duplicates, near_links
+from tierflow.llm.simhash_dedup import index_positions, keep_one_of_each_class, near_duplicates, near_links
 from tierflow.llm.suffix_dedup import dedup_substrings
 from tierflow.llm.superkmers import Chunk, Windows, common_anchors, repeated_ranges
 
@@ -181,3 +182,17 @@ def test_empty_tables(docs):
     none = docs.where("false")
     for result in (dedup_lines(none), dedup_passages(none), dedup_substrings(none), near_duplicates(none), keep_one_of_each_class(none)):
         assert result.count() == 0
+
+
+def test_links_of_a_large_family_grow_with_its_size(spark):
+    # Fingerprints made up for the test: all differ from one value in one or two bits.
+    family = sorted({(1 << a | 1 << b) ^ 0x0123456789ABCDEF for a in range(60) for b in range(a, 60)})
+    links = near_links(spark.createDataFrame([(v,) for v in family], "fingerprint long")).collect()
+    assert len(links) < 30 * len(family)
+    assert len({r.component for r in components(spark.createDataFrame(links)).collect()}) == 1
+
+
+@pytest.mark.parametrize("shared", range(1, 9))
+def test_any_shared_bytes_hold_a_choice_of_the_index(shared):
+    choices = [set(c) for c in index_positions(shared)]
+    assert all(any(c <= set(s) for c in choices) for s in itertools.combinations(range(8), shared))

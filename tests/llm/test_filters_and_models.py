@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import pyarrow as pa
 import sentencepiece
 
 from tierflow.llm.decontamination import benchmark_indexes, find_benchmark_items, without_benchmark_items
@@ -15,7 +16,7 @@ from tierflow.llm.language_id import predict_languages, train_language_model
 from tierflow.llm.license_scan import scan_licenses
 from tierflow.llm.line_quality import LineField, score_lines, train_line_field
 from tierflow.llm.quality_rules import COUNTS, judge_quality, keep_good_documents
-from tierflow.llm.sentence_pieces import Pieces, decode_tokens, default_model, encode_texts
+from tierflow.llm.sentence_pieces import Pieces, decode_tokens, default_model, encode_and_decode, encode_texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, token_ids int, distance int"
 
@@ -165,6 +166,22 @@ def test_tokens_restore_every_text(docs, pieces, spark):
     assert encode_texts(docs.where("false"), pieces).count() == 0
 
 
+def test_long_texts_without_spaces(spark, pieces):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("漢字仮名ab,é", k=60_000)), "x" * 5000, None, "", "漢 " * 9, *(f"{i} short" for i in range(300))]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, decoded string")
+    for row in encode_and_decode(docs, pieces).collect():
+        assert row.decoded == row.text == texts[row.doc_id]
+    word = texts[0][:500]
+    whole = pieces.encode_words([" " + word])[" " + word]
+    assert pieces.encode([word])[0].tobytes() == whole
+
+
+def test_bytes_that_are_no_text(pieces):
+    byte = pieces.of_byte[0xFF]
+    assert pieces.decode(pa.array([[byte, byte], None, []], pa.list_(pa.int32()))).to_pylist() == ["\ufffd", None, ""]
+
+
 def test_tokens_have_the_highest_score(pieces):
     """Against a plain search over all segmentations."""
     model = sentencepiece.SentencePieceProcessor(model_file=default_model())

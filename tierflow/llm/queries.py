@@ -17,7 +17,7 @@ from tierflow.llm.line_dedup import dedup_lines
 from tierflow.llm.line_quality import score_lines, train_line_field
 from tierflow.llm.passage_dedup import dedup_passages
 from tierflow.llm.quality_rules import judge_quality
-from tierflow.llm.sentence_pieces import Pieces, decode_tokens, default_model, encode_texts
+from tierflow.llm.sentence_pieces import Pieces, default_model, encode_and_decode
 from tierflow.llm.simhash_dedup import near_duplicates
 from tierflow.llm.suffix_dedup import dedup_substrings
 from tierflow.llm.tables import read_table
@@ -74,10 +74,9 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece tokens of each document, and whether decoding them restores its text."""
-    pieces = Pieces(default_model())
-    tokens = encode_texts(read_table(spark, folder, "documents", "doc_id", "text"), pieces)
+    both = encode_and_decode(read_table(spark, folder, "documents", "doc_id", "text"), Pieces(default_model()))
     restored = F.col("decoded").eqNullSafe(F.col("text")).alias("restored")
-    return decode_tokens(tokens, pieces).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", restored)
+    return both.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", restored)
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,21 +5,25 @@ from __future__ import annotations
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 _BLANK = "▁"  # how models write a space
+_TOKENS = ArrayType(IntegerType())
 _BASE = 0x9E3779B97F4A7C15
 _UNKNOWN_PENALTY = 10.0
 _AT_ONCE = 1 << 18
-_CHARS_AT_ONCE = 1 << 23  # texts whose distinct words are searched together
+_BYTES_AT_ONCE = 1 << 21  # texts that are encoded, decoded and sent back together
+_WORDS_KEPT = 1 << 17  # words whose pieces a task remembers
+_LONG_WORD = 48
 # A word with the spaces and line feeds before it. No piece has one of these after another character.
 _WORDS = re.compile("[ \n]+[^ \n]*")
 
@@ -61,6 +65,13 @@ class Pieces:
         self.seen = np.zeros(1 << 20, bool)  # by the first bits of a hash; spares most substrings the search
         self.seen[self.keys >> np.uint64(44)] = True
         self.unknown = self.scores.min() - _UNKNOWN_PENALTY
+        # The bytes of all pieces in one row, where each piece starts in it, and its length.
+        self.sizes = np.array([len(b) for b in self.bytes], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.row = np.frombuffer(b"".join(self.bytes), np.uint8)
+        # Two characters in one number, for all that stand side by side in a piece.
+        self.pairs = np.array(sorted({ord(a) << 32 | ord(b) for i in plain for a, b in zip(names[i], names[i][1:])}), np.uint64)
+        self.known: dict[str, bytes] = {}
 
     def _with_bytes(self, pieces: np.ndarray) -> np.ndarray:
         """Pieces in which each negative number, a letter without a piece, became the pieces of its bytes."""
@@ -125,41 +136,77 @@ class Pieces:
                 found.update(zip(part, self.best(letters)))
         return found
 
+    def _split(self, text: str) -> list[str]:
+        """The parts of a text that no piece crosses: words, and long words cut between characters that no piece joins."""
+        parts = []
+        for word in _WORDS.findall(" " + text):
+            if len(word) <= _LONG_WORD:
+                parts.append(word)
+                continue
+            letters = np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.uint64)
+            pairs = letters[:-1] << np.uint64(32) | letters[1:]
+            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+            cuts = (np.flatnonzero(self.pairs[at] != pairs) + 1).tolist()
+            parts += [word[i:j] for i, j in zip([0, *cuts], [*cuts, len(word)])]
+        return parts
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The pieces of each text, after the space that models put before it; none for an empty text or None."""
-        found, held, size = [], [], 0
-        for text in texts:
-            held.append(text)
-            size += len(text or "")
-            if size >= _CHARS_AT_ONCE:
-                found += self._encode_together(held)
-                held, size = [], 0
-        return found + self._encode_together(held)
-
-    def _encode_together(self, texts: list[str | None]) -> list[np.ndarray]:
-        words = [_WORDS.findall(" " + t) if t else [] for t in texts]
-        known = self.encode_words(list(dict.fromkeys(chain.from_iterable(words))))
-        return [np.frombuffer(b"".join(map(known.__getitem__, w)), np.int32) for w in words]
-
-    def decode(self, tokens: list[int] | None) -> str | None:
-        """The text that was encoded; bytes that are no UTF-8 become replacement characters."""
-        return None if tokens is None else b"".join(map(self.bytes.__getitem__, tokens))[1:].decode(errors="replace")
-
-
-def _with_column(df: DataFrame, source: str, target: str, kind, values) -> DataFrame:
-    """``df`` with column ``target``, made from the values of ``source`` batch by batch."""
-    rest = df.select(*(F.col(f"`{c}`") for c in df.columns if c.lower() != target.lower() or c == source))
-    kept = [f for f in rest.schema.fields if f.name != target]
-    schema = StructType([*kept, StructField(target, kind)])
+        parts = [self._split(t) if t else [] for t in texts]
+        distinct = dict.fromkeys(chain.from_iterable(parts))
+        if len(self.known) + len(distinct) > _WORDS_KEPT:
+            self.known = {}
+        self.known.update(self.encode_words([w for w in distinct if w not in self.known]))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.int32) for p in parts]
+
+    def decode(self, tokens: pa.ListArray) -> pa.Array:
+        """The texts that were encoded; bytes that are no UTF-8 become replacement characters."""
+        offsets = tokens.offsets.to_numpy() - tokens.offsets[0].as_py()
+        pieces = tokens.flatten().to_numpy()
+        sizes = self.sizes[pieces]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        written = self.row[np.arange(ends[-1]) + np.repeat(self.starts[pieces] - ends[:-1], sizes)]
+        bounds = ends[offsets]
+        filled = bounds[1:] > bounds[:-1]
+        written = np.delete(written, bounds[:-1][filled])  # the space put before each text
+        bounds = np.concatenate([[0], np.cumsum(np.diff(bounds) - filled)])
+        buffers = [pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(written)]
+        found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(tokens), [None, *buffers])
+        try:
+            texts = found.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            texts = pa.array([t.as_py().decode(errors="replace") for t in found], pa.large_string())
+        return pc.if_else(tokens.is_valid(), texts, None).cast(pa.string())
+
+
+def _with_columns(df: DataFrame, source: str, added: dict[str, DataType], values: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """``df`` with the columns ``added``, made from ``source`` a few megabytes at a time; they replace columns of their names."""
+    taken = {c.lower() for c in added}
+    rest = df.select(*(F.col(f"`{c}`") for c in df.columns if c.lower() not in taken or c == source))
+    kept = [f for f in rest.schema.fields if f.name not in added]
+    schema = StructType([*kept, *(StructField(name, kind) for name, kind in added.items())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column(f.name) for f in kept]
-            yield pa.RecordBatch.from_arrays([*columns, values(batch.column(source))], [*(f.name for f in kept), target])
+            column = batch.column(source)
+            sizes = pc.binary_length(column) if pa.types.is_string(column.type) else pc.multiply(pc.list_value_length(column), 4)
+            share = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64)) // _BYTES_AT_ONCE
+            cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), batch.num_rows]
+            for i, j in zip(cuts, cuts[1:]):
+                part = batch.slice(i, j - i)
+                columns = [*(part.column(f.name) for f in kept), *values(part.column(source))]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return rest.mapInArrow(read, schema)
 
 
+def _encoded(pieces: Pieces, texts: pa.Array) -> pa.ListArray:
+    found = pieces.encode(texts.to_pylist())
+    offsets = np.cumsum([0, *map(len, found)])
+    values = np.concatenate([*found, np.zeros(0, np.int32)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values), mask=texts.is_null())
+
+
 def encode_texts(docs: DataFrame, pieces: Pieces, text_col: str = "text", tokens_col: str = "token_ids") -> DataFrame:
     """``docs`` with the piece numbers of each text in ``tokens_col``, which replaces a column of that name.
 
@@ -167,19 +214,21 @@ def encode_texts(docs: DataFrame, pieces: Pieces, text_col: str = "text", tokens
     UTF-8 bytes. NULL stays NULL and an empty text has no pieces.
     """
 
-    def encode(texts: pa.Array) -> pa.Array:
-        found = pieces.encode(texts.to_pylist())
-        offsets = np.cumsum([0, *map(len, found)])
-        values = np.concatenate([*found, np.zeros(0, np.int32)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values), mask=texts.is_null())
-
-    return _with_column(docs, text_col, tokens_col, ArrayType(IntegerType()), encode)
+    return _with_columns(docs, text_col, {tokens_col: _TOKENS}, lambda texts: [_encoded(pieces, texts)])
 
 
 def decode_tokens(df: DataFrame, pieces: Pieces, tokens_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
     """``df`` with the text that the piece numbers of each row stand for in ``text_col``."""
+    return _with_columns(df, tokens_col, {text_col: StringType()}, lambda tokens: [pieces.decode(tokens)])
+
+
+def encode_and_decode(
+    docs: DataFrame, pieces: Pieces, text_col: str = "text", tokens_col: str = "token_ids", decoded_col: str = "decoded"
+) -> DataFrame:
+    """:func:`encode_texts`, then :func:`decode_tokens`, in one pass over the texts."""
 
-    def decode(tokens: pa.Array) -> pa.Array:
-        return pa.array([pieces.decode(t) for t in tokens.to_pylist()], pa.string())
+    def both(texts: pa.Array) -> list[pa.Array]:
+        tokens = _encoded(pieces, texts)
+        return [tokens, pieces.decode(tokens)]
 
-    return _with_column(df, tokens_col, text_col, StringType(), decode)
+    return _with_columns(docs, text_col, {tokens_col: _TOKENS, decoded_col: StringType()}, both)
