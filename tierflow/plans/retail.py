@@ -63,8 +63,13 @@ def clean_customers(bronze: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         parse_utc_timestamp("created_timestamp").alias("created_timestamp"),
         *extra,
     )
+    return newest_customers(drop_null_keys(typed, CUSTOMER_KEYS), extra)
+
+
+def newest_customers(typed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per customer, by the rule of :func:`clean_customers`, from rows that it has typed."""
     return latest_per_key(
-        drop_null_keys(typed, CUSTOMER_KEYS),
+        typed,
         keys=CUSTOMER_KEYS,
         order_by="created_timestamp",
         tie_breakers=["customer_name", "date_of_birth", "email", "member_since", "telephone", *extra],
@@ -77,6 +82,11 @@ def clean_addresses(bronze: DataFrame) -> DataFrame:
     return pivot_by_type(bronze, "customer_id", "address_type", ADDRESS_TYPES, ADDRESS_COLUMNS)
 
 
+def merged_addresses(pivoted: DataFrame) -> DataFrame:
+    """One row per customer id text from rows that :func:`clean_addresses` made of different parts of bronze."""
+    return pivoted.groupBy(*ADDRESS_KEYS).agg(*(F.max(c).alias(c) for c in ADDRESS_OUTPUT_COLUMNS))
+
+
 # Column of a silver order line → where the order document holds it.
 ORDER_LINE = {
     **{name: f"document.{name}" for name in ("order_id", "order_status", "payment_method", "total_amount", "transaction_timestamp", "customer_id")},

@@ -222,6 +222,7 @@ def write_stream(
     *,
     available_now: bool = True,
     processing_time: str = "10 seconds",
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append the stream to a Parquet folder, checkpointed; ``available_now`` stops after what has landed."""
     writer = (
@@ -230,6 +231,7 @@ def write_stream(
         .option("path", target_path)
         .option("checkpointLocation", checkpoint_path)
     )
+    writer = writer.partitionBy(*partition_by) if partition_by else writer
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
@@ -248,6 +250,7 @@ def ingest(
     available_now: bool = True,
     processing_time: str = "10 seconds",
     wait: bool = True,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Load files not yet loaded from ``source_path`` into the bronze folder ``target_path``.
 
@@ -255,7 +258,8 @@ def ingest(
     processed and returns the finished query; otherwise it returns the running
     query (stop it with ``query.stop()``). ``wait=False`` returns an
     available-now query without waiting, so several feeds can load at once;
-    finish each with :func:`finish_ingest`.
+    finish each with :func:`finish_ingest`. ``partition_by`` names columns whose
+    values become folders of the bronze table, so that readers can skip them.
     """
     stream = read_files(
         spark, source_path, file_format, reader_options=reader_options, extra_columns=extra_columns, sep=sep
@@ -263,7 +267,8 @@ def ingest(
     if declared_ddl:
         stream = typed_fields(stream, declared_ddl)
     query = write_stream(
-        stream, target_path, checkpoint_path, available_now=available_now, processing_time=processing_time
+        stream, target_path, checkpoint_path, available_now=available_now, processing_time=processing_time,
+        partition_by=partition_by,
     )
     if available_now and wait:
         finish_ingest(spark, query, target_path, file_format)
