@@ -28,6 +28,7 @@ from tierflow.operators.merge import assert_no_duplicate_matches, check_keys, me
 
 SUCCESS_MARKER = "_SUCCESS"
 PARTS_FILE = "parts.json"
+ROOT_PROPERTY = "tierflow.root"  # of a view: the store whose table it names
 
 
 def _fs(spark: SparkSession, path: str):
@@ -130,6 +131,29 @@ class TableStore:
         version = f"{self.location(layer, name)}/version={new_stamp(listed['run'])}"
         write_text(self.spark, f"{version}/{PARTS_FILE}", json.dumps(listed))
         write_text(self.spark, f"{version}/{SUCCESS_MARKER}", "")
+        self._renew_name(layer, name)
+
+    def rows_sql(self, layer: str, name: str) -> str:
+        """A query for the table's current rows; rows appended later are among them."""
+        folder, version = self.location(layer, name), self.current_version(layer, name)
+        if not version:
+            return f"SELECT * FROM parquet.`{folder}/batch=*`"
+        listed = read_parts(self.spark, version)
+        if not listed:
+            return f"SELECT * FROM parquet.`{version}`"
+        parts = [part for of_bucket in listed["parts"].values() for part in of_bucket]
+        if not parts:
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in StructType.fromJson(listed["schema"]))
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        return f"SELECT * FROM parquet.`{folder}/{{{','.join(parts)}}}`"
+
+    def _renew_name(self, layer: str, name: str) -> None:
+        """Let a name that this application opened (see :mod:`tierflow.sinks.names`) show the version just written."""
+        view = f"`{layer}`.`{name}`"
+        if self.spark.catalog.databaseExists(layer) and self.spark.catalog.tableExists(view):
+            properties = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {view}").collect()}
+            if properties.get(ROOT_PROPERTY) == self.root:
+                self.spark.sql(f"ALTER VIEW {view} AS {self.rows_sql(layer, name)}")
 
     def staged(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """``df`` written once and read back, for rows that a table's update uses several times."""
@@ -138,6 +162,7 @@ class TableStore:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def _publish(self, layer: str, name: str, path: str) -> DataFrame:
+        self._renew_name(layer, name)
         df = self.read(layer, name)
         if self.register_views:
             df.createOrReplaceTempView(f"{layer}_{name}")
