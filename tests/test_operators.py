@@ -240,3 +240,13 @@ def test_ensure_parallelism_only_spreads_small_inputs(spark):
     assert ensure_parallelism(small, 8).rdd.getNumPartitions() == 8
     assert ensure_parallelism(wide, 8) is wide
     assert sorted(r.id for r in ensure_parallelism(small, 8).collect()) == list(range(100))
+
+
+def test_texts_that_only_look_like_times_and_numbers(spark):
+    texts = ["2024-01-01 00:00:00", "2024-01-01T00:00:00", "2024-01-01T00:00:00Z", "2024-01-01 00:00:00Z", "2024-01-01 00:00:00\n", "2024-01-01\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] is not None for r in df.select(parse_utc_timestamp("t")).collect()] == [True] * 3 + [False] * 3
+    assert df.where(parse_iso_date("t").isNotNull()).count() == 0
+    numbers = spark.createDataFrame([("12\n",), (" 12 ",), ("/1.png\n",)], "t string")
+    assert [r[0] for r in numbers.select(parse_integer_text("t")).collect()] == [None, 12, None]
+    assert [r[0] for r in numbers.select(key_from_path("t")).collect()] == ["", "", ""]

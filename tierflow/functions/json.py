@@ -27,7 +27,6 @@ ORDER_SCHEMA = (
     "price: BIGINT, "
     "quantity: BIGINT"
     ">>, "
-    "order_date: STRING, "
     "order_id: BIGINT, "
     "order_status: STRING, "
     "payment_method: STRING, "

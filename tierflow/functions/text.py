@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 # Payment status codes and their labels.
 PAYMENT_STATUS_LABELS = {"1": "Success", "2": "Pending", "3": "Cancelled", "4": "Failed"}
 
-# An integer written in decimal digits with an optional sign.
-INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+# An integer written in decimal digits with an optional sign (`$` would also allow a final line feed).
+INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Membership card file names: the customer id is the digits of `<digits>.png`.
-CARD_ID_PATTERN = r"/(\d+)\.png$"
+CARD_ID_PATTERN = r"/(\d+)\.png\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted time text: date, space or T, time, optional Z.
-TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}Z?$"
+# Accepted time text: date, space and time, or date, T, time and an optional Z.
+TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z?)\z"
 # Accepted date text.
-DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -61,7 +61,7 @@ def utc_month(ts: Column | str) -> Column:
 def month_start(month_text: Column | str) -> Column:
     """``yyyy-MM`` text → the DATE of that month's first day; NULL otherwise."""
     text = _col(month_text)
-    return F.when(text.rlike(r"^\d{4}-\d{2}$"), F.try_to_date(text, "yyyy-MM"))
+    return F.when(text.rlike(r"^\d{4}-\d{2}\z"), F.try_to_date(text, "yyyy-MM"))
 
 
 def month_index(month_text: Column | str) -> Column:

@@ -17,15 +17,6 @@ def drop_null_keys(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def conform_types(df: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
-    """Select, rename and convert in one projection: ``{output name: column or source name}``.
-
-    Use the ``try_*`` parsers from :mod:`tierflow.functions` as the columns so bad
-    values become NULL instead of failing the job.
-    """
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in columns.items()])
-
-
 def exclude_values(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
     """Drop rows whose value is one of ``values``; a NULL value is dropped too."""
     c = F.col(column)

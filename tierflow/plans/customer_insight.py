@@ -55,16 +55,21 @@ def customer_retention(spark: SparkSession, feed_folder: str) -> DataFrame:
     return retention(RetailRun(spark, feed_folder).gold("order_summary_monthly"))
 
 
+def newest_amounts(amounts: DataFrame) -> DataFrame:
+    """Each payment's amount: of those sent, the one that landed last, rounded to cents."""
+    newest = latest_per_key(
+        drop_null_keys(amounts, "payment_id"), keys=["payment_id"], order_by="landed_at", tie_breakers=["amount"], keep=["payment_id", "amount"]
+    )
+    return conform_to_ddl(newest, PAYMENT_AMOUNTS_DDL)
+
+
 def refund_rates(payments: DataFrame, amounts: DataFrame, refunds: DataFrame) -> DataFrame:
     """Refunds of each month against its successful payments, by count and by amount.
 
     ``amounts`` holds each payment's amounts as sent; the one that landed last counts. Rows sent twice
     count once, missing amounts add nothing, and rates are NULL in months without payments.
     """
-    newest = latest_per_key(
-        drop_null_keys(amounts, "payment_id"), keys=["payment_id"], order_by="landed_at", tie_breakers=["amount"], keep=["payment_id", "amount"]
-    )
-    paid = payments.distinct().where("payment_status = 'Success'").join(conform_to_ddl(newest, PAYMENT_AMOUNTS_DDL), "payment_id", "left")
+    paid = payments.distinct().where("payment_status = 'Success'").join(newest_amounts(amounts), "payment_id", "left")
     month = "date_format({}, 'yyyy-MM') AS month"
     rows = paid.selectExpr(month.format("payment_date"), "1 AS payment", "amount AS paid").unionByName(
         refunds.distinct().selectExpr(month.format("refund_date"), "1 AS refund", "refund_amount AS refunded"), allowMissingColumns=True

@@ -1,12 +1,13 @@
-"""Silver customers built month by month: what each month's load changed, and the table as it was after any of them."""
+"""Customers over time: what each month's load changed, earlier states of the table, and the spans in which records held."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.times import utc_month
-from tierflow.plans.retail import CUSTOMER_KEYS, clean_customers
+from tierflow.plans.jobs import RetailRun
+from tierflow.plans.retail import CUSTOMER_KEYS, clean_customers, typed_customers
 from tierflow.session import new_run_folder
 from tierflow.sinks.keyed import KeyedTable
 from tierflow.sinks.tables import TableStore
@@ -34,3 +35,24 @@ def customer_change_feed(spark: SparkSession, feed_folder: str) -> DataFrame:
 def restore_customers(spark: SparkSession, feed_folder: str) -> DataFrame:
     """Silver customers put back, after all monthly loads, to what they were after June 2024."""
     return load_by_month(spark, feed_folder).restore(RESTORED_MONTH)
+
+
+def record_spans(typed: DataFrame) -> DataFrame:
+    """One row per customer and record that differs from the one before it, with the time span in which it held.
+
+    ``typed`` has typed customer records and ``loyalty_tier``. Of records made at the same time only the greatest counts
+    (by name, birth date, email, member-since date, telephone and tier, NULL lowest). Records without a time are left out.
+    """
+    columns = ["customer_name", "date_of_birth", "email", "member_since", "telephone", "loyalty_tier"]
+    single = typed.where("created_timestamp is not null").groupBy("customer_id", F.col("created_timestamp").alias("valid_from"))
+    records = single.agg(F.max(F.struct(*columns)).alias("record"))
+    in_time = Window.partitionBy("customer_id").orderBy("valid_from")
+    changed = records.withColumn("before", F.lag("record").over(in_time)).where("before is null or not record <=> before")
+    ends = changed.withColumn("valid_to", F.lead("valid_from").over(in_time))
+    return ends.select("customer_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "record.*")
+
+
+def customer_history(spark: SparkSession, feed_folder: str) -> DataFrame:
+    """Every version of each customer record and when it was valid."""
+    run = RetailRun(spark, feed_folder)
+    return run.store.overwrite(record_spans(typed_customers(run.bronze("customers"), ["loyalty_tier"])), "silver", "customer_history")

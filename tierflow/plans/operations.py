@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierflow.functions.json import repair_order_date
+from tierflow.functions.json import parse_json_typed, repair_order_date
 from tierflow.functions.times import parse_utc_timestamp, utc_month
 from tierflow.operators.quality import union_checks
 from tierflow.plans.jobs import RetailRun
@@ -20,7 +20,7 @@ EVENT_TIMES = {
     "customer_feed": lambda df: F.col("created_timestamp"),
     "payment_feed": lambda df: F.col("payment_date"),
     "refund_feed": lambda df: F.col("refund_timestamp"),
-    "order_feed": lambda df: F.from_json(
+    "order_feed": lambda df: parse_json_typed(
         repair_order_date("value"), "STRUCT<transaction_timestamp: STRING>"
     ).getField("transaction_timestamp"),
 }

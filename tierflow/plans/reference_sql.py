@@ -17,6 +17,8 @@ SQL_DIR = Path(__file__).with_name("sql")
 # Which earlier statements each statement reads.
 DEPENDS_ON = {
     "silver_customers": ["typed_customers"],
+    "customer_history": ["typed_customers"],
+    "unsupported_refunds": ["silver_payments", "silver_refunds"],
     "customer_tier_revenue": ["silver_customers", "gold_order_summary_monthly"],
     "customer_retention": ["gold_order_summary_monthly"],
     "refund_rate_by_month": ["silver_payments", "silver_refunds"],
