@@ -12,7 +12,7 @@ import pyarrow as pa
 import sentencepiece
 
 from tierflow.llm.decontamination import benchmark_indexes, find_benchmark_items, without_benchmark_items
-from tierflow.llm.language_id import predict_languages, train_language_model
+from tierflow.llm.language_id import ngram_parts, ngrams, predict_languages, train_language_model
 from tierflow.llm.license_scan import scan_licenses
 from tierflow.llm.line_quality import LineField, score_lines, train_line_field
 from tierflow.llm.quality_rules import COUNTS, judge_quality, keep_good_documents
@@ -76,9 +76,12 @@ def test_benchmark_items(spark, docs):
     filler = sentences(rng, "ta re mo li", 400)
     held = [(1, filler + " " + items[7][1].upper() + " " + filler), (2, filler), (3, items[8][1][:60]), (4, None), (5, items[9][1] + "\n" + items[10][1])]
     texts = spark.createDataFrame(held, "doc_id long, text string")
-    for parts in (20_000, 25):
+    scores = []
+    for parts in (20_000, 25, 6):
         indexes = benchmark_indexes(benchmark, max_items=parts)
         found = find_benchmark_items(texts, indexes).collect()
+        scores.append({(r.doc_id, r.item_id): round(r.score, 5) for r in found})
+        assert scores[0] == scores[-1]
         assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (5, 9), (5, 10)}
         assert {r.doc_id for r in without_benchmark_items(texts, indexes).collect()} == {2, 3, 4}
     none = benchmark_indexes(benchmark.where("false"))
@@ -226,3 +229,21 @@ def test_line_quality(spark, docs):
     assert all((scores[i] >= 0.5) == bool(i % 2) for i in range(150, 200))
     untrained = train_line_field(table.select("doc_id", "text"), table.where("false").select("doc_id", "quality"))
     assert {r.score for r in score_lines(docs, untrained).collect()} == {0.5}
+
+
+def test_ngrams_do_not_depend_on_pieces():
+    for text in ("Ab c, déf!  ghi", "  ..", "..a", "a..", "x", "", "12 34 \U00030001 z " * 3):
+        whole = np.sort(ngrams(text))
+        for size in range(1, 12):
+            assert np.array_equal(np.sort(np.concatenate([np.zeros(0, int), *ngram_parts(text, size)])), whole)
+    assert len(ngrams(" 12, ..")) == 0 and len(ngrams("\U00030001")) > 0
+
+
+def test_long_labelled_texts_train(spark):
+    rng = random.Random(6)
+    # Texts made up for the test, all of more lines than a run has.
+    rows = [(i, "\n".join(sentences(rng, "ta re mo li", 8).replace("\n", " ") if i % 2 else "BUY!! NOW!! $$$" for _ in range(90 + i)), i % 2) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    field = train_line_field(table.select("doc_id", "text"), table.where("doc_id < 40").select("doc_id", "quality"), max_runs=70)
+    found = {r.doc_id: r.score for r in score_lines(table, field).collect()}
+    assert all((found[i] > 0.8) == bool(i % 2) for i in range(40, 60))

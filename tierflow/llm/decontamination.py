@@ -7,6 +7,7 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import chain, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.llm.license_scan import words_of
+from tierflow.llm.tables import stored
 
 # Invisible characters, which may stand inside a word: soft hyphens, joiners, marks of direction, variation selectors.
 _INVISIBLE = re.compile("[\u00ad\u034f\u061c\u180b-\u180f\u200b-\u200f\u202a-\u202e\u2060-\u206f\ufe00-\ufe0f\ufeff\U000e0000-\U000e0fff]+")
@@ -56,6 +58,14 @@ def _shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return {tuple(words[i : i + _SHINGLE]) for i in range(max(1, len(words) - _SHINGLE + 1))} if words else set()
 
 
+class Corpus(NamedTuple):
+    """What BM25 needs to know of all items: their number, average length, and how many hold each word."""
+
+    items: int
+    average: float
+    found_in: dict[bytes, int]
+
+
 class BenchmarkIndex:
     """An inverted index of benchmark items, searched with every passage of a document.
 
@@ -64,7 +74,7 @@ class BenchmarkIndex:
     is passed over if the largest impacts of the passage's words in it do not add up to the threshold.
     """
 
-    def __init__(self, items: list[tuple[int, str]], min_score: float, min_overlap: float):
+    def __init__(self, items: list[tuple[int, str]], min_score: float, min_overlap: float, corpus: Corpus | None = None):
         self.min_score, self.min_overlap = min_score, min_overlap
         texts = [(i, t.encode(), compared_words(t.encode())) for i, t in items if t]
         texts = [x for x in texts if x[2]]
@@ -75,8 +85,10 @@ class BenchmarkIndex:
         self.terms = {w: i for i, w in enumerate(dict.fromkeys(w for text in words for w in text))}
         held = [np.unique([self.terms[w] for w in text], return_counts=True) for text in words]
         found_in = np.bincount(np.concatenate([t for t, _ in held]), minlength=len(self.terms)) if held else np.zeros(0)
-        rarity = np.log(1 + (len(held) - found_in + 0.5) / (found_in + 0.5))
-        average = np.mean([len(text) for text in words]) if words else 1.0
+        number, average = len(held), np.mean([len(text) for text in words]) if words else 1.0
+        if corpus:  # these items are a part of them
+            number, average, found_in = corpus.items, corpus.average, np.array([corpus.found_in[w] for w in self.terms], float)
+        rarity = np.log(1 + (number - found_in + 0.5) / (found_in + 0.5))
         self.postings = []
         self.width = -(-len(held) // _BLOCKS) or 1
         self.largest = np.zeros((len(self.terms), _BLOCKS), np.float32)
@@ -159,12 +171,27 @@ def benchmark_indexes(
 ) -> list[BenchmarkIndex]:
     """Indexes that together hold every item, each of about ``max_items``, so that a task can hold one.
 
+    Scores do not depend on the number of indexes: rarity and length are measured over all items.
     Items without an id or a word are left out.
     """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [compared_words(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("slice"), pa.array(words, pa.list_(pa.binary()))], ["slice", "words"])
+
     own = benchmark.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     parts = own.count() // max_items + 1
-    slices = (own.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == i).orderBy("id", "text").collect() for i in range(parts))
-    return [BenchmarkIndex([tuple(r) for r in rows], min_score, min_overlap) for rows in slices]
+    own = own.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(parts)))
+    slices = ([(r.id, r.text) for r in own.where(F.col("slice") == i).orderBy("id", "text").collect()] for i in range(parts))
+    if parts == 1:
+        return [BenchmarkIndex(rows, min_score, min_overlap) for rows in slices]
+    words = own.select("slice", "text").mapInArrow(split, "slice long, words array<binary>").where("size(words) > 0")
+    number, average = words.agg(F.count("*"), F.avg(F.size("words"))).first()
+    held = words.select("slice", F.explode(F.array_distinct("words")).alias("word")).groupBy("slice", "word").count()
+    found_in = stored(held.groupBy("word").agg(F.sum("count").alias("items"), F.collect_set("slice").alias("slices")), "benchmark-words")
+    corpora = (Corpus(number, average, {bytes(r.word): r.items for r in found_in.where(F.array_contains("slices", i)).collect()}) for i in range(parts))
+    return [BenchmarkIndex(rows, min_score, min_overlap, corpus) for rows, corpus in zip(slices, corpora)]
 
 
 def find_benchmark_items(docs: DataFrame, indexes: list[BenchmarkIndex], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -12,26 +12,48 @@ from pyspark.sql import functions as F
 
 _BITS = 18
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
-_LETTERS = np.array([chr(i).isalpha() for i in range(0x30000)])
+_LETTERS = np.array([chr(i).isalpha() for i in range(0x33000)])  # the last is none, and so are all after it
 _CHARS_AT_ONCE = 1 << 19
 UNKNOWN = "und"
 
 
-def ngrams(text: str) -> np.ndarray:
-    """Hashed n-grams of one to three letters; everything between words counts as one blank."""
-    chars = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)
-    letter = _LETTERS[np.minimum(chars, len(_LETTERS) - 1)]
-    if not letter.any():
-        return np.zeros(0, np.int64)
-    chars = np.where(letter, chars, 0).astype(np.uint64)
-    chars = np.r_[np.uint64(0), chars[letter | np.r_[True, letter[:-1]]], np.uint64(0)]
+def _hashed(chars: np.ndarray, known: int) -> np.ndarray:
+    """Hashed n-grams of one to three characters that end after the first ``known`` ones."""
     found, sums = [], np.zeros(len(chars), np.uint64)
-    for size, factor in enumerate(_FACTORS):
+    for size, factor in enumerate(_FACTORS[: len(chars)]):
         sums = sums[: len(chars) - size] + (chars[size:] + np.uint64(size + 1)) * factor
-        found.append(((sums ^ (sums >> np.uint64(29))) * _FACTORS[0]) >> np.uint64(64 - _BITS))
+        found.append((((sums ^ (sums >> np.uint64(29))) * _FACTORS[0]) >> np.uint64(64 - _BITS))[max(0, known - size) :])
     return np.concatenate(found).astype(np.int64)
 
 
+def ngram_parts(text: str, at_once: int = _CHARS_AT_ONCE) -> Iterator[np.ndarray]:
+    """The n-grams of a text, each once, a piece of the text at a time; nothing for a text without letters.
+
+    Everything between words counts as one blank, and so do both ends of the text.
+    """
+    text, held, after_letter, blanks = text.lower(), np.zeros(0, np.uint64), True, []
+    for i in range(0, len(text), at_once):
+        chars = np.frombuffer(text[i : i + at_once].encode("utf-32-le"), np.uint32)
+        letter = _LETTERS[np.minimum(chars, len(_LETTERS) - 1)]
+        kept = np.where(letter, chars, 0).astype(np.uint64)[letter | np.r_[after_letter, letter[:-1]]]
+        after_letter = letter[-1]
+        ends = np.zeros(1, np.uint64)
+        chars = np.concatenate([held if i else ends, kept, ends if i + at_once >= len(text) else ends[:0]])
+        found = _hashed(chars, len(held)) if len(chars) > len(held) else np.zeros(0, np.int64)
+        held = chars[-2:]
+        if blanks is not None and not letter.any():
+            blanks.append(found)  # of use only if a letter follows
+            continue
+        yield from blanks or ()
+        blanks = None
+        yield found
+
+
+def ngrams(text: str) -> np.ndarray:
+    """All n-grams of a text (see :func:`ngram_parts`)."""
+    return np.concatenate([np.zeros(0, np.int64), *ngram_parts(text)])
+
+
 @dataclass
 class LanguageModel:
     """Weight of each n-gram, times its inverse document frequency, for each language."""
@@ -43,10 +65,8 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
         """The likeliest language of each text and its probability."""
         for text in texts:
-            # A long text is read in pieces that overlap by what an n-gram needs; its n-grams are averaged.
             total, count = np.zeros(len(self.languages)), 0
-            for i in range(0, len(text or ""), _CHARS_AT_ONCE):
-                found = ngrams(text[i : i + _CHARS_AT_ONCE])
+            for found in ngram_parts(text or ""):
                 total += self.weights[found].sum(axis=0, dtype=np.float64)
                 count += len(found)
             if not count or not self.languages:

@@ -101,11 +101,12 @@ class LineField:
 
 
 def train_line_field(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_docs: int = 2000, max_lines: int = 60
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_docs: int = 2000, max_lines: int = 60, max_runs: int = 3000
 ) -> LineField:
-    """A field fitted to at most ``max_docs`` labelled documents (label 0 or 1) of at most ``max_lines`` lines.
+    """A field fitted to at most ``max_docs`` labelled documents (label 0 or 1).
 
-    The sample is drawn by a hash of the id. Without labelled documents every line is as likely good as bad.
+    Documents are cut into runs of up to ``max_lines`` lines, of which at most ``max_runs`` train. Documents and runs
+    are drawn by a hash of the id and the run's number. Without labelled documents every line is as likely good as bad.
     """
     chosen = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
     chosen = chosen.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
@@ -113,15 +114,19 @@ def train_line_field(
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [line_measures(t or b"")[0].ravel() for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id").cast(pa.string()), batch.column("label"), pa.array(rows, pa.list_(pa.float32()))], ["id", "label", "measures"])
-
-    short = F.size(F.split(F.coalesce(text_col, F.lit("")), "\n")) <= max_lines
-    own = docs.where(short).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = own.join(F.broadcast(chosen), "id").mapInArrow(measure, "id string, label int, measures array<float>").collect()
+            for row, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
+                whole = line_measures(text or b"")[0]
+                runs = [whole[i : i + max_lines].ravel() for i in range(0, len(whole), max_lines)]
+                own = pa.array(np.full(len(runs), row))
+                columns = [batch.column("id").cast(pa.string()).take(own), batch.column("label").take(own), pa.array(np.arange(len(runs), dtype=np.int32)), pa.array(runs, pa.list_(pa.float32()))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "label", "run", "measures"])
+
+    own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    runs = own.join(F.broadcast(chosen), "id").mapInArrow(measure, "id string, label int, run int, measures array<float>")
+    rows = runs.orderBy(F.xxhash64("id", "run"), "id", "run", "label").limit(max_runs).collect()
     field = LineField(np.zeros(1 + 3 * _MEASURES), np.zeros((2, 2)))
     if rows:
-        rows = sorted(rows, key=lambda r: (r.id, r.label))[:max_docs]
+        rows = sorted(rows, key=lambda r: (r.id, r.run, r.label))
         features = [with_neighbours(np.array(r.measures, np.float32).reshape(-1, _MEASURES)) for r in rows]
         field.fit(features, np.array([r.label for r in rows]))
     return field
