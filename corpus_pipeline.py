@@ -3,6 +3,7 @@
 Each stage takes the documents its predecessor kept and returns those it keeps, with the columns of the
 document table; the last one adds the tokens. :func:`run` writes every stage's result as Parquet to the
 shared folder of ``spark.checkpoint.dir`` and reads it back, so a lost executor never repeats a stage.
+Documents that lose all their lines to earlier ones become empty; one empty document stays in the result.
 """
 
 from __future__ import annotations
