@@ -11,7 +11,7 @@ import pytest
 import pyarrow as pa
 import sentencepiece
 
-from tierflow.llm.decontamination import benchmark_indexes, find_benchmark_items, without_benchmark_items
+from tierflow.llm.decontamination import BenchmarkIndex, benchmark_indexes, find_benchmark_items, without_benchmark_items
 from tierflow.llm.language_id import ngram_parts, ngrams, predict_languages, train_language_model
 from tierflow.llm.license_scan import scan_licenses
 from tierflow.llm.line_quality import LineField, score_lines, train_line_field
@@ -89,6 +89,42 @@ def test_benchmark_items(spark, docs):
     assert without_benchmark_items(docs, none).count() == docs.count()
 
 
+@pytest.mark.parametrize("at_once", [3, 1 << 20])
+def test_retrieval_finds_every_item_above_the_threshold(monkeypatch, at_once):
+    monkeypatch.setattr("tierflow.llm.decontamination._POSTINGS_AT_ONCE", at_once)
+    rng = random.Random(4)
+    words = [f"w{i}".encode() for i in range(60)]
+
+    def some(count: int) -> list[bytes]:
+        return [words[min(int(rng.expovariate(0.06)), 59)] for _ in range(count)]
+
+    items = [some(rng.randint(1, 12)) for _ in range(90)]
+    items.append(items[3])
+    index = BenchmarkIndex([(i, b" ".join(item).decode()) for i, item in enumerate(items)], 0.5, 0.8)
+    texts = [some(rng.randint(0, 60)) for _ in range(40)] + [items[5], [b"unknown"], []]
+    held_in = Counter(w for item in items for w in set(item))
+    average = sum(map(len, items)) / len(items)
+
+    def weight(item: list[bytes], passage: set[bytes]) -> float:
+        return sum(
+            np.log(1 + (len(items) - held_in[w] + 0.5) / (held_in[w] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(item) / average))
+            for w, n in Counter(item).items()
+            if w in passage
+        )
+
+    wanted = {}
+    for text, own in enumerate(texts):
+        for passage in range(len(own) // index.reach + 1):
+            said = set(own[passage * index.reach : (passage + 2) * index.reach])
+            for i, item in enumerate(items):
+                score = weight(item, said) / weight(item, set(item))
+                if score >= 0.5:
+                    wanted[text, passage, i] = pytest.approx(score)
+    found = list(index.retrieve(texts))
+    assert len(found) == len(wanted) > 100
+    assert {(text, passage, item): score for text, passage, item, score in found} == wanted
+
+
 def test_benchmark_items_in_other_case_encoding_and_punctuation(spark):
     # Questions made up for the test.
     items = [

@@ -34,6 +34,7 @@ _K1, _B = 1.2, 0.75
 _BLOCKS = 32
 _SHINGLE = 5
 _AT_ONCE = 2048  # passages
+_POSTINGS_AT_ONCE = 1 << 20
 _WORDS_AT_ONCE = 1 << 18
 
 
@@ -66,12 +67,28 @@ class Corpus(NamedTuple):
     found_in: dict[bytes, int]
 
 
+def _spans(begin: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each ``begin`` on, ``lengths`` of them, one span after the other."""
+    return np.repeat(begin - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def _slices(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Consecutive entries whose sizes add up to about ``most``, at least one at a time."""
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1
+    return map(slice, np.r_[0, edges].tolist(), np.r_[edges, len(sizes)].tolist())
+
+
 class BenchmarkIndex:
     """An inverted index of benchmark items, searched with every passage of a document.
 
     A passage's score for an item is its BM25 score divided by the one that the item's own text gets,
-    so it lies between 0 and 1 and one threshold suits all items. The items are dealt to blocks; a block
-    is passed over if the largest impacts of the passage's words in it do not add up to the threshold.
+    so it lies between 0 and 1 and one threshold suits all items.
+
+    Each word has a list of postings, the items that hold it and its impact on their scores, cut into
+    blocks of neighbouring items with the largest impact of each. A block is passed over if the largest
+    impacts of the passage's words in it do not add up to the threshold. In the others, only the lists
+    of the words with the largest impacts are read through; the rest, which together cannot make up half
+    of the threshold, are looked up for the items that can still reach it.
     """
 
     def __init__(self, items: list[tuple[int, str]], min_score: float, min_overlap: float, corpus: Corpus | None = None):
@@ -89,15 +106,16 @@ class BenchmarkIndex:
         if corpus:  # these items are a part of them
             number, average, found_in = corpus.items, corpus.average, np.array([corpus.found_in[w] for w in self.terms], float)
         rarity = np.log(1 + (number - found_in + 0.5) / (found_in + 0.5))
-        self.postings = []
         self.width = -(-len(held) // _BLOCKS) or 1
+        item = np.repeat(np.arange(len(held)), [len(terms) for terms, _ in held])
+        term, counts = (np.concatenate([x[i] for x in held]) if held else np.zeros(0, np.int64) for i in (0, 1))
+        lengths = np.array([len(text) for text in words], float)
+        impact = rarity[term] * counts * (_K1 + 1) / (counts + _K1 * (1 - _B + _B * lengths[item] / average))
+        impact /= np.bincount(item, impact, len(held))[item]
+        order = np.lexsort((item, term))
+        self.postings, self.impacts = (term * len(held) + item)[order], impact[order]
         self.largest = np.zeros((len(self.terms), _BLOCKS), np.float32)
-        for item, ((terms, counts), text) in enumerate(zip(held, words)):
-            impact = rarity[terms] * counts * (_K1 + 1) / (counts + _K1 * (1 - _B + _B * len(text) / average))
-            impact = (impact / impact.sum()).astype(np.float32)
-            self.postings.append((terms, impact))
-            block = item // self.width
-            self.largest[terms, block] = np.maximum(self.largest[terms, block], impact)
+        np.maximum.at(self.largest, (term, item // self.width), impact.astype(np.float32))
 
     @staticmethod
     def _question_and_answer(text: bytes) -> tuple[set, set]:
@@ -128,20 +146,49 @@ class BenchmarkIndex:
         passages, terms = pairs // size, pairs % size
         starts = np.flatnonzero(np.diff(passages, prepend=-1))
         stops = np.r_[starts[1:], len(terms)]
-        held = np.zeros(size, np.float32)
         for i in range(0, len(starts), _AT_ONCE):
             part = slice(starts[i], stops[min(i + _AT_ONCE, len(starts)) - 1])
             bounds = np.add.reduceat(self.largest[terms[part]], starts[i : i + _AT_ONCE] - starts[i], axis=0)
-            for row, block in zip(*(x.tolist() for x in np.nonzero(bounds >= self.min_score - 1e-4))):
-                own, found = terms[starts[i + row] : stops[i + row]], int(passages[starts[i + row]])
-                held[own] = 1
-                for item in range(block * self.width, min((block + 1) * self.width, len(self.ids))):
-                    item_terms, impact = self.postings[item]
-                    score = float(held[item_terms] @ impact)
-                    if score >= self.min_score:
-                        source = int(np.searchsorted(passages_before, found, "right")) - 1
-                        yield source, found - int(passages_before[source]), item, score
-                held[own] = 0
+            rows, blocks = np.nonzero(bounds >= self.min_score - 1e-4)
+            for some in _slices(stops[i + rows] - starts[i + rows], _POSTINGS_AT_ONCE):
+                own = i + rows[some]
+                for row, item, score in self._scores(terms, starts[own], stops[own], blocks[some]):
+                    found = int(passages[starts[own[row]]])
+                    source = int(np.searchsorted(passages_before, found, "right")) - 1
+                    yield source, found - int(passages_before[source]), item, score
+
+    def _scores(self, terms: np.ndarray, starts: np.ndarray, stops: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Each query, item and score that reaches the threshold; a query is a run of ``terms`` and the block it searches."""
+        items = len(self.ids)
+        query = np.repeat(np.arange(len(starts)), stops - starts)
+        term = terms[_spans(starts, stops - starts)]
+        most = self.largest[term, blocks[query]].astype(np.float64) * (1 + 1e-6)  # never below the impacts themselves
+        order = np.lexsort((most, query))
+        order = order[most[order] > 0]
+        query, term, most = query[order], term[order], most[order]
+        first = np.searchsorted(query, np.arange(len(starts) + 1))
+        sums = np.r_[0, np.cumsum(most)]
+        rest = sums[1:] - sums[first[query]] < self.min_score / 2
+        missing = np.bincount(query[rest], most[rest], len(starts))
+        read_query, read_term = query[~rest], term[~rest]
+        low = blocks[read_query] * self.width
+        begin = np.searchsorted(self.postings, read_term * items + low)
+        lengths = np.searchsorted(self.postings, read_term * items + np.minimum(low + self.width, items)) - begin
+        for some in _slices(np.bincount(read_query, lengths, len(starts)).astype(np.int64), _POSTINGS_AT_ONCE):
+            lists = slice(*np.searchsorted(read_query, (some.start, some.stop)))
+            at = _spans(begin[lists], lengths[lists])
+            pairs, place = np.unique(np.repeat(read_query[lists], lengths[lists]) * items + self.postings[at] % items, return_inverse=True)
+            reached = np.bincount(place, self.impacts[at], len(pairs))
+            pairs = pairs[reached + missing[pairs // items] >= self.min_score - 1e-9]
+            for few in _slices(np.diff(first)[pairs // items], _POSTINGS_AT_ONCE):
+                asked, item = np.divmod(pairs[few], items)
+                counts = np.diff(first)[asked]
+                wanted = term[_spans(first[asked], counts)] * items + np.repeat(item, counts)
+                at = np.minimum(np.searchsorted(self.postings, wanted), len(self.postings) - 1)
+                impacts = np.where(self.postings[at] == wanted, self.impacts[at], 0)
+                scores = np.bincount(np.repeat(np.arange(len(asked)), counts), impacts, len(asked))
+                good = scores >= self.min_score - 1e-9
+                yield from zip(asked[good].tolist(), item[good].tolist(), scores[good].tolist())
 
     def search(self, texts: Iterable[bytes | None]) -> Iterator[tuple[int, int, float, float, float]]:
         """Number of the text, item id, score, question overlap and answer overlap of each item that a text holds."""
