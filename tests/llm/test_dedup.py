@@ -14,7 +14,7 @@ from tierflow.llm.line_dedup import dedup_lines
 from tierflow.llm.passage_dedup import _normal, dedup_passages, earlier_by_sorting
 from tierflow.llm.shingle_units import anchor_marks, word_units
 from tierflow.llm.simhash_dedup import index_positions, keep_one_of_each_class, near_duplicates, near_links
-from tierflow.llm.suffix_dedup import dedup_substrings
+from tierflow.llm.suffix_dedup import dedup_substrings, longest_previous_factors, suffix_array
 from tierflow.llm.superkmers import Chunk, Windows, common_anchors, repeated_ranges
 
 # Columns whose names the operators might use themselves.
@@ -79,6 +79,27 @@ def test_strings(docs, texts):
         assert row.n_removed == sum(gone) == sum(s.stop - s.start for s in row.spans)
 
 
+@pytest.mark.parametrize("depth, at_once", [(1, 4), (5, 16), (13, 8), (20, 1 << 14)])
+def test_suffixes_and_their_earlier_matches(monkeypatch, depth, at_once):
+    monkeypatch.setattr("tierflow.llm.suffix_dedup._SORTED_AT_ONCE", at_once)
+    rng = random.Random(depth)
+    text = b"".join(bytes(rng.choices([0, 1, 255], k=9)) * rng.randint(1, 4) for _ in range(30)) + bytes(40)
+    starts = np.array(sorted(rng.sample(range(len(text) - depth + 1), 300 if len(text) > 400 else len(text) // 2)))
+    docs = np.array([rng.randint(0, 9) for _ in starts])
+    suffixes = [text[i : i + depth] for i in starts]
+
+    def common(a: bytes, b: bytes) -> int:
+        return next((i for i in range(depth) if a[i] != b[i]), depth)
+
+    order, shared = suffix_array(np.frombuffer(text, np.uint8), starts, depth)
+    own = [suffixes[i] for i in order]
+    assert sorted(order) == list(range(len(starts))) and own == sorted(suffixes)
+    assert shared.tolist() == [0, *map(common, own, own[1:])]
+    factors = longest_previous_factors(np.frombuffer(text, np.uint8), starts, docs, depth)
+    wanted = [max((common(s, t) for t, e in zip(suffixes, docs) if e < d), default=0) for s, d in zip(suffixes, docs)]
+    assert factors.tolist() == wanted
+
+
 def test_windows_around_a_frequent_word_pair_spread_over_buckets(spark):
     rng = random.Random(8)
     anchors = {w: int(anchor_marks(word_units(np.frombuffer(f"{w} the ".encode(), np.uint8))[2], 2)[0]) for w in map("of{}".format, range(200))}

@@ -8,18 +8,48 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tierflow.llm.shingle_units import byte_units, in_parts
+from tierflow.llm.shingle_units import byte_units
 from tierflow.llm.superkmers import Windows, covered, repeated_ranges, with_ranges
 
+_SORTED_AT_ONCE = 1 << 14
 
-def _match_before(values: np.ndarray, common: np.ndarray, least: int) -> np.ndarray:
+
+def suffix_array(text: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The given suffixes of a text in order, and the length of the prefix that each shares with the one before.
+
+    Suffixes are compared up to ``depth`` bytes, which all of them have. They are first ordered by eight
+    bytes, then by the rest among neighbours, so that few of them are copied out of the text at once.
+    """
+    padded = np.r_[text, np.zeros(8, np.uint8)]
+    heads = np.ndarray(len(text) + 1, ">u8", padded, strides=(1,))[starts].astype(np.uint64)
+    heads >>= np.uint64(8 * max(0, 8 - depth))
+    order = np.argsort(heads)
+    heads = heads[order]
+    new = np.flatnonzero(heads[1:] != heads[:-1]) + 1
+    edges = np.r_[0, new[np.flatnonzero(np.diff(new // _SORTED_AT_ONCE, prepend=0))], len(order)].tolist()
+    suffixes = np.lib.stride_tricks.sliding_window_view(text, depth)
+    common, last = np.zeros(len(order), np.int64), None
+    for begin, end in zip(edges, edges[1:]):
+        rows = suffixes[starts[order[begin:end]]]
+        inner = np.argsort(rows.view(f"S{depth}").ravel(), kind="stable")
+        order[begin:end] = order[begin:end][inner]
+        rows = rows[inner]
+        before = np.concatenate([rows[:1] if last is None else last, rows[:-1]])
+        differ = rows != before
+        at = differ.argmax(axis=1)
+        common[begin:end] = np.where(differ[np.arange(len(rows)), at], at, depth)
+        last = rows[-1:]
+    common[:1] = 0
+    return order, common
+
+
+def _match_before(values: np.ndarray, common: np.ndarray) -> np.ndarray:
     """For each suffix in suffix order, its match with the nearest preceding suffix of smaller value.
 
     ``common[i]`` is the prefix that suffixes i - 1 and i share. All suffixes jump at once, each over
     what its last candidate has already skipped, so the search ends after a logarithmic number of steps.
-    A search ends early, with 0, when its match has become shorter than ``least``.
     """
-    near, shared = np.arange(-1, len(values) - 1), np.where(common < least, 0, common)
+    near, shared = np.arange(-1, len(values) - 1), common.copy()
     active = np.flatnonzero(shared)
     while len(active := active[values[near[active]] >= values[active]]):
         at = near[active]
@@ -28,29 +58,16 @@ def _match_before(values: np.ndarray, common: np.ndarray, least: int) -> np.ndar
     return shared
 
 
-def longest_previous_factors(windows: np.ndarray, docs: np.ndarray, least: int = 1) -> np.ndarray:
-    """The longest prefix of each suffix that also starts in a document with a smaller id; 0 if shorter than ``least``.
+def longest_previous_factors(text: np.ndarray, starts: np.ndarray, docs: np.ndarray, depth: int) -> np.ndarray:
+    """The longest prefix of the suffix at each start that also starts in a document with a smaller id.
 
-    ``windows`` holds the suffixes cut to the length that matters, one in a row. The suffix array sorts
-    them; the previous and the next smaller document in that order give the longest match.
+    ``docs`` holds the document of each start. Suffixes are compared up to ``depth`` bytes, which all of
+    them have. In suffix order, the nearest suffixes of smaller documents on both sides give the longest match.
     """
-    width = windows.shape[1]
-    suffixes = np.ascontiguousarray(windows).view(f"S{width}").ravel()
-    order = np.argsort(suffixes, kind="stable")
+    order, common = suffix_array(text, starts, depth)
     docs = docs[order]
-
-    def shared(part: np.ndarray) -> np.ndarray:
-        own = suffixes[part]
-        differs = own[1:] != own[:-1]
-        prefixes = np.where(differs, 0, width)
-        if least < width:
-            at, rows = np.flatnonzero(differs), own.view(np.uint8).reshape(-1, width)
-            prefixes[at] = (rows[at + 1] != rows[at]).argmax(axis=1)
-        return prefixes
-
-    common = in_parts(shared, order, 2)
-    before = _match_before(docs, np.r_[0, common], least)
-    after = _match_before(docs[::-1], np.r_[0, common[::-1]], least)[::-1]
+    before = _match_before(docs, common)
+    after = _match_before(docs[::-1], np.r_[0, common[:0:-1]])[::-1]
     factors = np.empty(len(docs), np.int64)
     factors[order] = np.maximum(before, after)
     return factors
@@ -58,8 +75,7 @@ def longest_previous_factors(windows: np.ndarray, docs: np.ndarray, least: int =
 
 def _earlier(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray, docs: np.ndarray) -> np.ndarray:
     width = int(ends[0] - starts[0])
-    rows = np.lib.stride_tricks.sliding_window_view(buffer, width)[starts]
-    return longest_previous_factors(rows, docs, width) == width
+    return longest_previous_factors(buffer, starts, docs, width) == width
 
 
 def dedup_substrings(
