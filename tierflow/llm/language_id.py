@@ -124,7 +124,10 @@ def fit_language_model(
 
 
 def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", max_docs: int = 3000) -> LanguageModel:
-    """A model fitted to at most ``max_docs`` documents with a known language, drawn by a hash of their id."""
+    """A model fitted to at most ``max_docs`` documents with a known language, drawn by a hash of their id.
+
+    Of rows that share an id and a language, one trains.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +136,11 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(grams, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32()))], ["lang", "grams", "counts"])
 
     own = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    sample = own.where("lang is not null and text is not null").orderBy(F.xxhash64("id"), "id", "lang", F.xxhash64("text")).limit(max_docs)
+    own = own.where("lang is not null and text is not null").withColumn("mark", F.xxhash64("id", "lang"))
+    # Only marks are sorted. Texts leave their task once it is known which are wanted.
+    last = own.select("mark").orderBy("mark").limit(max_docs).agg(F.max("mark")).first()[0]
+    chosen = own.where(F.col("mark") <= F.lit(last)) if last is not None else own.limit(0)
+    sample = chosen.groupBy("mark").agg(F.min(F.struct("lang", "text")).alias("row")).select("row.*")
     rows = sample.select("lang", "text").mapInArrow(count, "lang string, grams array<int>, counts array<int>").collect()
     rows = [(r.lang, np.array(r.grams, np.int64), np.array(r.counts, np.float64)) for r in rows if r.grams]
     return fit_language_model(rows) if rows else LanguageModel()
