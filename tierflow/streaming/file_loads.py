@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierflow.sinks.tables import TableStore, run_of
 from tierflow.sources.delimited import RANGE_BYTES, Dialect, read_delimited_files
-from tierflow.streaming.ingest import BINARY_FILE_SCHEMA, finish_ingest, write_stream
+from tierflow.streaming.ingest import BINARY_FILE_SCHEMA, finish_ingest, listing_session, write_stream
 
 
 def load_delimited(
@@ -31,7 +31,7 @@ def load_delimited(
     if store.written_in(run_id, "bronze", name):  # files that came since then are for the next run
         return store.read("bronze", name)
     arrivals = f"{store.root}/_arrivals/{name}"
-    found = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
+    found = listing_session(spark).readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
     files = found.load(source_path).select(F.col("_metadata.file_path").alias("file_path"), "length", F.lit(f"run-{run_id}").alias("loaded_by"))
     query = write_stream(files, arrivals, f"{store.root}/_checkpoints/{name}", partition_by=["loaded_by"])
     finish_ingest(spark, query, arrivals, "binaryFile")
